@@ -75,7 +75,7 @@ def archive_members(bom_files: DataFrame) -> DataFrame:
     )
 
 
-def _gated_members(bom_files: DataFrame, cfg: BomConfig) -> DataFrame:
+def gated_members(bom_files: DataFrame, cfg: BomConfig) -> DataFrame:
     """Kept members with the header positions and a conforming flag."""
     header = F.col("sheet_header")
 
@@ -101,7 +101,7 @@ def conforming_files(bom_files: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> D
     """Readable kept members whose first-sheet header holds both required
     names exactly, with the 1-based positions of the BOM columns."""
     return (
-        _gated_members(bom_files, cfg)
+        gated_members(bom_files, cfg)
         .filter("conforming")
         .select(
             "member_id",
@@ -118,7 +118,7 @@ def skipped_files(bom_files: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> Data
     """Kept members that yield no lines: unreadable, or a required header
     name is missing."""
     return (
-        _gated_members(bom_files, cfg)
+        gated_members(bom_files, cfg)
         .filter(~F.col("conforming"))
         .select(
             "member_id",
@@ -147,7 +147,7 @@ def screened_rows(
     if mode not in ("full", "lean"):
         raise ValueError(f"mode must be 'full' or 'lean', not {mode!r}")
     members = (
-        _gated_members(bom_files, cfg)
+        gated_members(bom_files, cfg)
         .filter("conforming")
         .select(
             "member_id",

@@ -35,3 +35,14 @@ class BomTables:
 
     def watch_list(self) -> DataFrame:
         return ingest.watch_list(self.watch_items)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df``: write it to the session's reliable
+    checkpoint folder (``spark.checkpoint.dir``) and read it back.
+
+    Used between the stages of multi-stage jobs, so a lost executor costs
+    one stage, not the whole chain, and later stages plan against a short
+    lineage instead of re-expanding shared subplans.
+    """
+    return df.checkpoint(eager=True)
