@@ -193,7 +193,8 @@ def screened_rows(
     return rows.withColumn("drop_reason", reason)
 
 
-def _normalised(rows: DataFrame, mode: str) -> DataFrame:
+def normalised_lines(rows: DataFrame, mode: str = "full") -> DataFrame:
+    """The kept rows of ``screened_rows`` with their keys normalised."""
     extra = (
         [
             F.when(F.col("has_description"), F.col("description_raw"))
@@ -221,7 +222,7 @@ def clean_lines(
 ) -> DataFrame:
     """Full-mode BOM lines with normalised keys: the line set behind every
     screening metric and report."""
-    return _normalised(screened_rows(bom_files, bom_lines, "full", cfg), "full")
+    return normalised_lines(screened_rows(bom_files, bom_lines, "full", cfg), "full")
 
 
 def clean_lines_lean(
@@ -229,17 +230,20 @@ def clean_lines_lean(
 ) -> DataFrame:
     """Lean-mode BOM lines (descriptions never read): the line set behind
     rule mining."""
-    return _normalised(screened_rows(bom_files, bom_lines, "lean", cfg), "lean")
+    return normalised_lines(screened_rows(bom_files, bom_lines, "lean", cfg), "lean")
 
 
 def dropped_lines(
     bom_files: DataFrame, bom_lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Quarantine of the rows full mode drops, with the first reason."""
-    return (
-        screened_rows(bom_files, bom_lines, "full", cfg)
-        .filter(F.col("drop_reason").isNotNull())
-        .select("member_id", "row_no", "source_file", F.col("drop_reason").alias("reason"))
+    return quarantined_rows(screened_rows(bom_files, bom_lines, "full", cfg))
+
+
+def quarantined_rows(rows: DataFrame) -> DataFrame:
+    """The dropped rows of ``screened_rows`` with their reason."""
+    return rows.filter(F.col("drop_reason").isNotNull()).select(
+        "member_id", "row_no", "source_file", F.col("drop_reason").alias("reason")
     )
 
 

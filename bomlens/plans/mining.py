@@ -97,12 +97,16 @@ def decile_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_slice(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The catalog's pruning chain, stage by stage.
+    """The catalog's pruning chain over the clean lines of a folder."""
+    return pruning_chain(materialize(t.clean_lines(cfg)), cfg)
+
+
+def pruning_chain(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The catalog's pruning chain over ``lines``, stage by stage.
 
     Each stage is materialized before the next reads it several times, so
     no stage recomputes the ones before it.
     """
-    lines = materialize(t.clean_lines(cfg))
     items = prune.status_items(lines, cfg)
     keys = materialize(prune.decile_keys(prune.line_value_counts(lines), cfg.catalog_quantile))
     pruned = materialize(prune.top_decile_lines(items, keys))
