@@ -7,14 +7,13 @@ table joined to the members of one delivery at a time.
 
 For every delivery ``d`` in a micro-batch, in ascending order:
 
-1. its clean lines are built from its members;
+1. its clean lines are built from its members and written as history
+   batch ``d`` (dynamic partition overwrite: only that batch is replaced);
 2. unless it is the initial history (``delivery_no`` 0), it is screened
    against the committed history batches below ``d`` and its incoming
    report is written to the ``delivery_no=d`` partition of the report
-   folder (dynamic partition overwrite);
-3. its lines are written as history batch ``d`` (again replacing only that
-   batch);
-4. the batch is logged as committed.
+   folder (again replacing only that partition);
+3. the batch is logged as committed; until then no reader sees it.
 
 The stream's checkpoint hands every arrival file to exactly one committed
 micro-batch, and the commit log makes each delivery's work idempotent: a
@@ -34,10 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
 from bomlens.operators import ingest, reports
-from bomlens.operators.metrics import pair_metrics, pair_summary
-from bomlens.operators.reports import PairFacts
-from bomlens.plans.common import materialize
 from bomlens.plans.store import (
+    LINES_SCHEMA,
     Workspace,
     append_batch,
     commit_batch,
@@ -77,13 +74,23 @@ def screen_delivery(
     cfg: BomConfig = DEFAULT_CONFIG,
     before_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Screen and absorb one delivery given its member rows."""
-    lines = materialize(ingest.clean_lines(members, bom_lines, cfg))
+    """Screen and absorb one delivery given its member rows.
+
+    The delivery's clean lines are written as its history batch first; the
+    batch stays invisible to every reader until it is committed, and the
+    screening reads it back as the incoming lines, so the sheet rows are
+    joined and normalised once.
+    """
+    append_batch(ingest.clean_lines(members, bom_lines, cfg), ws, delivery_no)
     if delivery_no > 0:
-        both = materialize(history_before(spark, ws, delivery_no).unionByName(lines))
-        facts = PairFacts(both, materialize(pair_metrics(both)), materialize(pair_summary(both)))
+        incoming = (
+            read_history(spark, ws)
+            .filter(F.col("batch_id") == delivery_no)
+            .select(*LINES_SCHEMA.fieldNames())
+        )
+        lines = history_before(spark, ws, delivery_no).unionByName(incoming)
         (
-            reports.incoming_report(facts, watch_ids, cfg)
+            reports.incoming_report(lines, watch_ids, cfg)
             .withColumn("delivery_no", F.lit(delivery_no).cast("int"))
             .select(*REPORT_COLUMNS)
             .write.mode("overwrite")
@@ -91,7 +98,6 @@ def screen_delivery(
             .partitionBy("delivery_no")
             .parquet(ws.report_path(REPORT_FOLDER))
         )
-    append_batch(lines, ws, delivery_no)
     if before_commit is not None:
         before_commit(delivery_no)
     commit_batch(spark, ws, delivery_key(delivery_no), delivery_no)
