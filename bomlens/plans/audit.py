@@ -17,7 +17,7 @@ def pair_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-archive intake summary."""
     t = BomTables.load(spark, tables_dir)
-    return audit.delivery_summary(t.clean_lines(), t.bom_files)
+    return audit.delivery_summary(t.landed_lines(), t.bom_files)
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
 from bomlens.operators import ingest
+from bomlens.plans.store import shared_root
 from bomlens.sources.tables import read_bom_files, read_bom_lines, read_watch_items
 
 
@@ -33,16 +35,33 @@ class BomTables:
     def clean_lines_lean(self, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
         return ingest.clean_lines_lean(self.bom_files, self.bom_lines, cfg)
 
+    def landed_lines(self, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
+        """Full-mode clean lines written once, for plans that read them in
+        several branches (metrics, reports): the sheet rows are scanned,
+        joined and de-duplicated once instead of once per branch."""
+        return materialize(self.clean_lines(cfg))
+
+    def landed_lines_lean(self, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
+        """Lean-mode clean lines written once (see ``landed_lines``)."""
+        return materialize(self.clean_lines_lean(cfg))
+
     def watch_list(self) -> DataFrame:
         return ingest.watch_list(self.watch_items)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``: write it to the session's reliable
-    checkpoint folder (``spark.checkpoint.dir``) and read it back.
+    """Cut the lineage of ``df``: write it as a parquet table under the
+    session's shared checkpoint folder (``spark.checkpoint.dir``) and read
+    it back.
 
-    Used between the stages of multi-stage jobs, so a lost executor costs
-    one stage, not the whole chain, and later stages plan against a short
-    lineage instead of re-expanding shared subplans.
+    Used where a plan reads the same intermediate result several times, and
+    between the stages of multi-stage jobs: the expensive subplan (a scan,
+    join and shuffle of the raw rows) runs once, a lost executor costs one
+    stage instead of the whole chain, and because the copy is parquet every
+    later reader still gets column pruning and filter pushdown.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/bomlens-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    # The schema is known; reading with it skips inferring it from footers.
+    return spark.read.schema(df.schema).parquet(path)

@@ -42,6 +42,7 @@ from bomlens.plans.store import (
     read_history,
     read_report,
     read_table,
+    report_counts,
     write_reports,
     write_table,
 )
@@ -72,8 +73,9 @@ def ingest_archive(
     both derived from that one written table.
     """
     write_table(ingest.skipped_files(t.bom_files, cfg), ws.path("skipped_files"))
-    write_table(ingest.screened_rows(t.bom_files, t.bom_lines, "full", cfg), ws.path("screened"))
-    screened = spark.read.parquet(ws.path("screened"))
+    rows = ingest.screened_rows(t.bom_files, t.bom_lines, "full", cfg)
+    write_table(rows, ws.path("screened"))
+    screened = spark.read.schema(rows.schema).parquet(ws.path("screened"))
     write_table(ingest.quarantined_rows(screened), ws.path("dropped_lines"))
     write_table(ingest.normalised_lines(screened, "full"), ws.path("lines"))
     return landed_lines(spark, ws)
@@ -123,7 +125,6 @@ def screen(
     facts = _facts(history_before(spark, ws, batch).unionByName(incoming))
     watch_ids = t.watch_list()
     write_reports(
-        spark,
         {
             "historical_report": reports.historical_report(facts, watch_ids, cfg),
             "incoming_report": reports.incoming_report(facts, watch_ids, cfg),
@@ -193,7 +194,6 @@ def catalog(
     rules = materialize(mining_plans.catalog_rules(chain["frequent_item_lines"], cfg))
     pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))
     write_reports(
-        spark,
         {
             "pair_catalog": pair_catalog,
             "new_pairs": reports.new_pairs(pair_catalog),
@@ -244,26 +244,24 @@ def export_reports(
     facts = _facts(t.clean_lines(cfg))
     watch_ids = t.watch_list()
     chain = mining_plans.pruning_chain(facts.lines, cfg)
-    lean_history = mining_plans.history_lean_lines(t, cfg)
+    lean_history = mining_plans.landed_history_lean_lines(t, cfg)
     rule_rows = mining.pair_rules(lean_history, cfg.rules_min_support, cfg.rules_min_confidence)
     pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))
-    return write_reports(
-        spark,
-        {
-            "historical_report": reports.historical_report(facts, watch_ids, cfg),
-            "incoming_report": reports.incoming_report(facts, watch_ids, cfg),
-            "merged_report": reports.merged_report(facts, watch_ids, cfg),
-            "pair_metrics": facts.metrics,
-            "total_count_report": reports.total_count_report(facts, watch_ids, cfg),
-            "pair_catalog": pair_catalog,
-            "new_pairs": reports.new_pairs(pair_catalog),
-            "priority_summary": reports.priority_summary(facts.metrics),
-            "merged_lines": reports.merged_lines(facts.lines),
-            "status_rules": mining_plans.catalog_rules(chain["frequent_item_lines"], cfg),
-            "historical_rules": mining.decode_rules(rule_rows),
-        },
-        ws,
-    )
+    exported = {
+        "historical_report": reports.historical_report(facts, watch_ids, cfg),
+        "incoming_report": reports.incoming_report(facts, watch_ids, cfg),
+        "merged_report": reports.merged_report(facts, watch_ids, cfg),
+        "pair_metrics": facts.metrics,
+        "total_count_report": reports.total_count_report(facts, watch_ids, cfg),
+        "pair_catalog": pair_catalog,
+        "new_pairs": reports.new_pairs(pair_catalog),
+        "priority_summary": reports.priority_summary(facts.metrics),
+        "merged_lines": reports.merged_lines(facts.lines),
+        "status_rules": mining_plans.catalog_rules(chain["frequent_item_lines"], cfg),
+        "historical_rules": mining.decode_rules(rule_rows),
+    }
+    write_reports(exported, ws)
+    return report_counts(spark, list(exported), ws)
 
 
 # --------------------------------------------------------- query entries

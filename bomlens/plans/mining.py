@@ -16,6 +16,12 @@ def history_lean_lines(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> DataFra
     return t.clean_lines_lean(cfg).filter(F.col("source_type") == HISTORICAL)
 
 
+def landed_history_lean_lines(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``history_lean_lines`` written once, for the mining plans that read
+    the incidences in several branches (item counts, pair self-join, B)."""
+    return materialize(history_lean_lines(t, cfg))
+
+
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One basket of distinct items per historical BOM file."""
     return mining.baskets(history_lean_lines(BomTables.load(spark, tables_dir)))
@@ -28,22 +34,22 @@ def item_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in at least 7% of historical BOM files."""
-    return mining.frequent_items(history_lean_lines(BomTables.load(spark, tables_dir)))
+    return mining.frequent_items(landed_history_lean_lines(BomTables.load(spark, tables_dir)))
 
 
 def frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item pairs together in at least 7% of historical BOM files."""
-    return mining.frequent_pairs(history_lean_lines(BomTables.load(spark, tables_dir)))
+    return mining.frequent_pairs(landed_history_lean_lines(BomTables.load(spark, tables_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent itemsets of any size over the historical baskets."""
-    return mining.frequent_itemsets(spark, history_lean_lines(BomTables.load(spark, tables_dir)))
+    return mining.frequent_itemsets(spark, landed_history_lean_lines(BomTables.load(spark, tables_dir)))
 
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules with one consequent and antecedents of any size."""
-    lines = history_lean_lines(BomTables.load(spark, tables_dir))
+    lines = landed_history_lean_lines(BomTables.load(spark, tables_dir))
     itemsets = mining.frequent_itemsets(spark, lines)
     n_baskets = mining.basket_total(mining.item_incidence(lines)).first()["n_baskets"]
     return mining.association_rules(itemsets, n_baskets)
@@ -51,7 +57,7 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-to-one rules between items of the historical baskets."""
-    return mining.pair_rules(history_lean_lines(BomTables.load(spark, tables_dir)))
+    return mining.pair_rules(landed_history_lean_lines(BomTables.load(spark, tables_dir)))
 
 
 def historical_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,23 +88,23 @@ def rules_report(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def status_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean line tagged with its pair's catalog status."""
-    return prune.status_items(BomTables.load(spark, tables_dir).clean_lines())
+    return prune.status_items(BomTables.load(spark, tables_dir).landed_lines())
 
 
 def line_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per component, material and file."""
-    return prune.line_value_counts(BomTables.load(spark, tables_dir).clean_lines())
+    return prune.line_value_counts(BomTables.load(spark, tables_dir).landed_lines())
 
 
 def decile_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys in the top decile of line counts."""
-    lines = BomTables.load(spark, tables_dir).clean_lines()
+    lines = BomTables.load(spark, tables_dir).landed_lines()
     return prune.decile_keys(prune.line_value_counts(lines), DEFAULT_CONFIG.catalog_quantile)
 
 
 def catalog_slice(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The catalog's pruning chain over the clean lines of a folder."""
-    return pruning_chain(materialize(t.clean_lines(cfg)), cfg)
+    return pruning_chain(t.landed_lines(cfg), cfg)
 
 
 def pruning_chain(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:

@@ -30,7 +30,7 @@ def component_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support and confidence of every pair."""
-    return metrics.pair_metrics(BomTables.load(spark, tables_dir).clean_lines())
+    return metrics.pair_metrics(BomTables.load(spark, tables_dir).landed_lines())
 
 
 def first_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def newness_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def novel_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming lines of pairs history has never seen."""
-    return classify.novel_lines(BomTables.load(spark, tables_dir).clean_lines())
+    return classify.novel_lines(BomTables.load(spark, tables_dir).landed_lines())
 
 
 def _report(name: str):
@@ -69,7 +69,7 @@ def _report(name: str):
 
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = BomTables.load(spark, tables_dir)
-        return build(t.clean_lines(), t.watch_list())
+        return build(t.landed_lines(), t.watch_list())
 
     run.__name__ = name
     run.__doc__ = build.__doc__

@@ -167,13 +167,15 @@ def batch_ids(spark: SparkSession, ws: Workspace) -> DataFrame:
     return read_history(spark, ws).select("batch_id").distinct()
 
 
-def write_reports(spark: SparkSession, reports: dict[str, DataFrame], ws: Workspace) -> DataFrame:
-    """Write each report to its own folder, replacing the previous run's,
-    and return (report, n_rows) counted from what was written."""
-    rows = []
+def write_reports(reports: dict[str, DataFrame], ws: Workspace) -> None:
+    """Write each report to its own folder, replacing the previous run's."""
     for name, df in reports.items():
         write_table(df, ws.report_path(name))
-        rows.append((name, spark.read.parquet(ws.report_path(name)).count()))
+
+
+def report_counts(spark: SparkSession, names: list[str], ws: Workspace) -> DataFrame:
+    """(report, n_rows) of written reports, counted from what was written."""
+    rows = [(name, read_report(spark, ws, name).count()) for name in names]
     return spark.createDataFrame(rows, "report string, n_rows bigint")
 
 

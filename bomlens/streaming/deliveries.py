@@ -57,6 +57,11 @@ REPORT_COLUMNS = [
     "status",
     "critical_flag",
 ]
+REPORT_SCHEMA = (
+    "component string, material string, is_new boolean, file_occurrence bigint, "
+    "component_total bigint, support double, confidence double, status string, "
+    "critical_flag string, delivery_no int"
+)
 REPORT_FOLDER = "delivery_reports"
 
 
@@ -173,13 +178,8 @@ def delivery_reports(spark: SparkSession, ws: Workspace) -> DataFrame:
     """The incoming report of every screened delivery."""
     path = ws.report_path(REPORT_FOLDER)
     if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [],
-            "delivery_no int, component string, material string, is_new boolean, "
-            "file_occurrence bigint, component_total bigint, support double, "
-            "confidence double, status string, critical_flag string",
-        )
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 def history_batches(spark: SparkSession, ws: Workspace) -> DataFrame:
