@@ -64,6 +64,7 @@ def test_uncommitted_batch_is_invisible_and_redone(spark):
         "member_id bigint, row_no int, delivery_no int, member_seq bigint, source_type string, "
         "source_file string, component string, material string, description string"
     )
+    # The lines below are made up for the test.
     line = (1, 1, 0, 1, "Historical", "a.xlsx", "KM1", "M1", "")
     append_batch(spark.createDataFrame([line], schema), ws, 0)
     commit_batch(spark, ws, "history", 0)

@@ -1,4 +1,7 @@
-"""Cell-text rules: missing values, stripping, component codes, file names."""
+"""Cell-text rules: missing values, stripping, component codes, file names.
+
+The cell texts are made up for the test, in the shapes the sheets hold.
+"""
 
 from __future__ import annotations
 
