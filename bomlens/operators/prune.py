@@ -25,8 +25,16 @@ KEY_KINDS = ("component", "material", "source_file")
 
 def pair_status(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
     """The catalog's three-way status of every pair (New, Rare, Not Rare)."""
-    known = pair_summary(lines).select(*PAIR, (~F.col("in_history")).alias("is_new"))
-    return known.join(pair_metrics(lines).select(*PAIR, "support"), PAIR).select(
+    return pair_status_from(pair_summary(lines), pair_metrics(lines), cfg)
+
+
+def pair_status_from(
+    summary: DataFrame, metrics: DataFrame, cfg: BomConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Three-way status from already built pair tables (``pair_summary``
+    and ``pair_metrics`` of the same lines)."""
+    known = summary.select(*PAIR, (~F.col("in_history")).alias("is_new"))
+    return known.join(metrics.select(*PAIR, "support"), PAIR).select(
         *PAIR,
         three_way_status(F.col("is_new"), F.col("support"), cfg.rarity_threshold).alias(
             "status"
@@ -34,10 +42,14 @@ def pair_status(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
     )
 
 
-def status_items(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
+def status_items(
+    lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG, status: DataFrame | None = None
+) -> DataFrame:
     """Every line tagged with its pair's catalog status and the display
-    item ``component__material__status``."""
-    return lines.join(pair_status(lines, cfg), PAIR).select(
+    item ``component__material__status``. ``status`` may be given when the
+    pair status of these lines is already built."""
+    status = pair_status(lines, cfg) if status is None else status
+    return lines.join(status, PAIR).select(
         "member_id",
         "row_no",
         "source_file",

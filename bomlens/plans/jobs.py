@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
-from bomlens.operators import classify, ingest, mining, reports
+from bomlens.operators import classify, ingest, mining, prune, reports
 from bomlens.operators.ingest import HISTORICAL, INCOMING
 from bomlens.operators.metrics import pair_metrics, pair_summary
 from bomlens.operators.reports import PairFacts
@@ -190,7 +190,9 @@ def catalog(
     )
     facts = _facts(committed_history(spark, ws).unionByName(pending))
     watch_ids = t.watch_list()
-    chain = mining_plans.pruning_chain(facts.lines, cfg)
+    chain = mining_plans.pruning_chain(
+        facts.lines, cfg, prune.pair_status_from(facts.summary, facts.metrics, cfg)
+    )
     rules = materialize(mining_plans.catalog_rules(chain["frequent_item_lines"], cfg))
     pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))
     write_reports(
@@ -243,7 +245,9 @@ def export_reports(
     export; return the row count of each as written."""
     facts = _facts(t.clean_lines(cfg))
     watch_ids = t.watch_list()
-    chain = mining_plans.pruning_chain(facts.lines, cfg)
+    chain = mining_plans.pruning_chain(
+        facts.lines, cfg, prune.pair_status_from(facts.summary, facts.metrics, cfg)
+    )
     lean_history = mining_plans.landed_history_lean_lines(t, cfg)
     rule_rows = mining.pair_rules(lean_history, cfg.rules_min_support, cfg.rules_min_confidence)
     pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))

@@ -107,13 +107,16 @@ def catalog_slice(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, Da
     return pruning_chain(t.landed_lines(cfg), cfg)
 
 
-def pruning_chain(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+def pruning_chain(
+    lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG, status: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The catalog's pruning chain over ``lines``, stage by stage.
 
     Each stage is materialized before the next reads it several times, so
-    no stage recomputes the ones before it.
+    no stage recomputes the ones before it. ``status`` is the pair status
+    of ``lines`` when the caller has already built it.
     """
-    items = prune.status_items(lines, cfg)
+    items = prune.status_items(lines, cfg, status)
     keys = materialize(prune.decile_keys(prune.line_value_counts(lines), cfg.catalog_quantile))
     pruned = materialize(prune.top_decile_lines(items, keys))
     files = materialize(prune.top_files(pruned, cfg.catalog_top_files))
