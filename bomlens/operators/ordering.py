@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bomlens.staging import materialize
+
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` plus ``name``: the 1-based position of each row in ``order``."""
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # One stored copy feeds both branches below: planned twice, the range
+    # partitioning samples twice and the ranges of the branches differ.
+    ranged = materialize(
+        df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

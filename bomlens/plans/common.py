@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
 from bomlens.operators import ingest
-from bomlens.plans.store import shared_root
 from bomlens.sources.tables import read_bom_files, read_bom_lines, read_watch_items
+from bomlens.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -47,21 +46,3 @@ class BomTables:
 
     def watch_list(self) -> DataFrame:
         return ingest.watch_list(self.watch_items)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``: write it as a parquet table under the
-    session's shared checkpoint folder (``spark.checkpoint.dir``) and read
-    it back.
-
-    Used where a plan reads the same intermediate result several times, and
-    between the stages of multi-stage jobs: the expensive subplan (a scan,
-    join and shuffle of the raw rows) runs once, a lost executor costs one
-    stage instead of the whole chain, and because the copy is parquet every
-    later reader still gets column pruning and filter pushdown.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/bomlens-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    # The schema is known; reading with it skips inferring it from footers.
-    return spark.read.schema(df.schema).parquet(path)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.operators.ingest import HISTORICAL
+from bomlens.staging import shared_root
 
 LINES_SCHEMA = T.StructType(
     [
@@ -52,16 +53,6 @@ DELIVERIES_SCHEMA = T.StructType(
 )
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder the session names for lineage cuts."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir"
-        )
-    return root.rstrip("/")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -120,3 +120,19 @@ def test_global_rank_is_gapless_and_ordered(spark):
     got = [(r["id"], r["rank"]) for r in ranked.collect()]
     expect = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted(got, key=lambda r: r[1]) == [(r[0], i + 1) for i, r in enumerate(expect)]
+
+
+@pytest.mark.parametrize("n", [60_000, 400_000])
+def test_global_rank_keeps_every_row_over_many_partitions(spark, n):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    wide = session.range(n).select(
+        "id",
+        (F.col("id") % 97).alias("score"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("payload"),
+    )
+    ranked = with_global_rank(wide, [F.col("score").desc(), F.col("id").asc()], "rank")
+    got = ranked.agg(
+        F.count("*"), F.countDistinct("id"), F.countDistinct("rank"), F.min("rank"), F.max("rank")
+    ).first()
+    assert tuple(got) == (n, n, n, 1, n)
