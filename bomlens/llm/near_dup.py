@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ N_TREES = 16
 MAX_LEVELS = 6
 #: A node of at most this many documents is compared exhaustively.
 LEAF_SIZE = 32
+#: A branch that keeps this share of a node's documents shows that they are
+#: near copies of each other, which further branching would not part.
+DENSE_SHARE = 0.7
 #: Signature agreement that makes a candidate: five standard errors below the threshold.
 CANDIDATE_AGREEMENT = 0.62
 #: Documents compared on their full sets in one go.
@@ -167,8 +171,8 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     """
     step = N_HASHES // N_TREES
     roots = F.array(*[F.xxhash64(F.lit(t), _value_at(F.lit(t * step))) for t in range(N_TREES)])
-    at = sets.select("doc_id", F.explode(roots).alias("node"))
-    links = None
+    at = sets.select("doc_id", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("parent_n"))
+    links, alike = None, []
     for level in range(1, MAX_LEVELS + 1):
         sizes = at.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         at = materialize(at.join(sizes, "node"))
@@ -181,9 +185,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         )
         links = found if links is None else links.unionAll(found)
         at = at.where(F.col("n") > LEAF_SIZE)
+        dense = F.lit(level == MAX_LEVELS) | F.coalesce(F.col("n") >= DENSE_SHARE * F.col("parent_n"), F.lit(False))
+        alike.append(at.where(dense).select("node", "doc_id"))
+        at = at.where(~dense)
         if at.isEmpty():
-            return links
-        if level == MAX_LEVELS:
             break
         # A node branches by one selected value, and by a second one in as
         # many cases as make 1 / threshold values in expectation.
@@ -194,12 +199,14 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         children = [F.xxhash64("node", c, _value_at(c)) for c in chosen]
         at = at.join(sets.select("doc_id", "signature"), "doc_id").select(
             "doc_id",
+            F.col("n").alias("parent_n"),
             F.explode(
                 F.when(second, F.array_distinct(F.array(*children))).otherwise(F.array(children[0]))
             ).alias("node"),
         )
-    # Members of a node that stays large share the values of a whole path:
-    # they are candidates of each other without a comparison.
+    # Members of a dense node, or of one that a whole path of values left
+    # large, are candidates of each other without a comparison.
+    at = reduce(DataFrame.unionAll, alike)
     first = at.groupBy("node").agg(F.min("doc_id").alias("b"))
     dense = at.join(first, "node").select(F.col("doc_id").alias("a"), "b").where("a != b")
     return links.unionAll(dense)
