@@ -28,7 +28,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: About 100 MB with the texts they come from.
 MAX_BROADCAST_WINDOWS = 1_000_000
 SPANS = "array<struct<start:int,end:int>>"
-HITS = f"n_words long, spans {SPANS}, items array<string>"
+HITS = f"n_words long, spans {SPANS}, items array<string>, rest string"
 
 
 def _item_windows(words: Words, i: int, length: int) -> tuple[np.ndarray, int]:
@@ -93,8 +93,19 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _without(words: Words, i: int, spans: list[tuple[int, int]]) -> str:
+    """Text ``i`` without the words in ``spans``; what lies between the words
+    of a span goes with them."""
+    kept, at, first = [], words.offsets[i], words.bounds[i]
+    for begin, end in spans:
+        kept.append(words.data[at : words.starts[first + begin]].tobytes())
+        at = words.ends[first + end - 1]
+    return b"".join([*kept, words.data[at : words.offsets[i + 1]].tobytes()]).decode()
+
+
 def _scanner(index):
-    """A column function of whole texts: their words, hit ranges and items."""
+    """A column function of whole texts: their words, hit ranges and items,
+    and what is left of a text with hits."""
 
     def scan(texts: pa.Array) -> pa.Array:
         parts = []
@@ -107,14 +118,16 @@ def _scanner(index):
                 begin = k - int(words.bounds[i])
                 spans[i].append((begin, begin + size))
                 items[i].add(index.value.item_ids[item])
-            parts += [
-                {
-                    "n_words": count,
-                    "spans": [{"start": a, "end": b} for a, b in _merged(s)],
-                    "items": sorted(ids),
-                }
-                for count, s, ids in zip(np.diff(words.bounds).tolist(), spans, items, strict=True)
-            ]
+            for i, count in enumerate(np.diff(words.bounds).tolist()):
+                merged = _merged(spans[i])
+                parts.append(
+                    {
+                        "n_words": count,
+                        "spans": [{"start": a, "end": b} for a, b in merged],
+                        "items": sorted(items[i]),
+                        "rest": _without(words, i, merged) if merged else None,
+                    }
+                )
         return pa.array(parts, _HITS_TYPE)
 
     return F.arrow_udf(scan, HITS)
@@ -125,6 +138,7 @@ _HITS_TYPE = pa.struct(
         ("n_words", pa.int64()),
         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
         ("items", pa.list_(pa.string())),
+        ("rest", pa.string()),
     ]
 )
 
@@ -174,6 +188,18 @@ def _joined_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """What ``_without`` leaves of each text that has spans."""
+    out = []
+    for text, own in zip(texts, spans, strict=True):
+        if own is None or not len(own):
+            out.append(None)
+            continue
+        words = hash_words(pa.array([text], pa.large_string()), ALPHANUMERIC)
+        out.append(_without(words, 0, [(s["start"], s["end"]) for s in own]))
+    return pd.Series(out, dtype=object)
+
+
 def _merge_spans(spans: pd.Series) -> pd.Series:
     return spans.map(
         lambda s: [{"start": a, "end": b} for a, b in _merged([(x["start"], x["end"]) for x in s])]
@@ -187,8 +213,9 @@ def with_contamination(
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> DataFrame:
     """``docs`` plus the column ``name``, a struct of ``n_words``, ``spans``
-    (the word ranges that benchmark windows cover, merged) and ``items`` (the
-    ids of the items they come from, sorted as strings).
+    (the word ranges that benchmark windows cover, merged), ``items`` (the ids
+    of the items they come from, sorted as strings) and ``rest`` (the text
+    without those ranges; null if there are none).
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. An item with fewer than ten words is
@@ -221,6 +248,7 @@ def with_contamination(
         .alias("n_words"),
         F.coalesce("_hit.s", F.array().cast(SPANS)).alias("spans"),
         F.coalesce("_hit.i", F.array().cast("array<string>")).alias("items"),
+        F.pandas_udf(_rest, "string")(docs["text"].cast("string"), F.col("_hit.s")).alias("rest"),
     )
     return docs.join(hits, docs["doc_id"] == hits["_hit_id"], "left").select(
         *[docs[c] for c in docs.columns], found.alias(name)
@@ -248,23 +276,6 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words in ``spans``; what lies between the words of
-    a span goes with them."""
-    out = []
-    for text, ranges in zip(texts, spans, strict=True):
-        if ranges is None or not len(ranges):
-            out.append(text)
-            continue
-        words = hash_words(pa.array([text], pa.large_string()), ALPHANUMERIC)
-        raw, kept, at = words.data.tobytes(), [], 0
-        for r in ranges:
-            kept.append(raw[at : words.starts[r["start"]]])
-            at = int(words.ends[r["end"] - 1])
-        out.append(b"".join([*kept, raw[at:]]).decode())
-    return pd.Series(out, dtype=object)
-
-
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, max_hit_percent: int = 50
 ) -> DataFrame:
@@ -273,9 +284,8 @@ def remove_contamination(
     ``max_hit_percent`` goes as a whole. Clean documents stay as they are."""
     hits = free_name(docs, "hits")
     found = with_contamination(docs, benchmark, hits)
-    cut = F.pandas_udf(_cut, "string")
     return (
         found.where(100 * _words_hit(hits) <= max_hit_percent * F.col(hits)["n_words"])
-        .withColumn("text", cut("text", F.col(hits)["spans"]))
+        .withColumn("text", F.coalesce(F.col(hits)["rest"], F.col("text").cast("string")))
         .select(*docs.columns)
     )

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 2**64))
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:
