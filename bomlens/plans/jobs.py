@@ -43,12 +43,12 @@ from bomlens.plans.store import (
     read_report,
     read_table,
     report_counts,
+    write_partition,
     write_reports,
     write_table,
 )
 
 HISTORY_KEY = "history"
-SCREENED_DELIVERY = "inbox"
 HISTORY_COLUMNS = [
     "member_id",
     "row_no",
@@ -106,19 +106,27 @@ def _next_batch(committed: dict[str, int]) -> int:
 # ------------------------------------------------------------- screening
 
 
+def inbox_key(bom_files: DataFrame) -> str:
+    """Names an inbox by its archives, whatever their order."""
+    names = F.array_join(F.sort_array(F.collect_set("archive")), "\n")
+    return "inbox-" + bom_files.filter("role = 'inbox'").agg(F.sha2(names, 256)).first()[0]
+
+
 def screen(
     spark: SparkSession,
     t: BomTables,
     ws: Workspace,
     cfg: BomConfig = DEFAULT_CONFIG,
-    delivery_key: str = SCREENED_DELIVERY,
 ) -> DataFrame:
-    """The screening job. The inbox archives are one delivery; it is
-    screened against the history as it stood before the delivery, the five
-    screening reports are written, then the lines of its new pairs become
-    the delivery's history batch. Returns the merged report as written."""
+    """The screening job. The inbox archives are one delivery, known by the
+    names of its archives; it is screened against the history as it stood
+    before the delivery, the five screening reports are written, then the
+    lines of its new pairs become the delivery's history batch. Screening the
+    same inbox again replaces its own batch, another inbox gets a new one.
+    Returns the merged report as written."""
     lines = ingest_archive(spark, t, ws, cfg)
     seed_history(spark, lines, ws)
+    delivery_key = inbox_key(t.bom_files)
     committed = committed_batches(spark, ws)
     batch = committed.get(delivery_key, _next_batch(committed))
     incoming = lines.filter(F.col("source_type") == INCOMING)
@@ -209,14 +217,8 @@ def catalog(
     pending = facts.lines.filter(F.col("source_type") == INCOMING)
     if pending.limit(1).count() > 0:
         append_batch(pending, ws, batch)
-        (
-            pending.select("member_id")
-            .distinct()
-            .withColumn("batch_id", F.lit(batch).cast("int"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(ws.path("consumed"))
+        write_partition(
+            pending.select("member_id").distinct(), ws.path("consumed"), "batch_id", batch
         )
         commit_batch(spark, ws, f"catalog-{batch}", batch)
     return read_report(spark, ws, "pair_catalog")

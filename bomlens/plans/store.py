@@ -4,8 +4,8 @@ A :class:`Workspace` is one folder on shared storage:
 
 * ``lines``, ``skipped_files``, ``dropped_lines``: the ingest outputs;
 * ``history``: BOM lines partitioned by ``batch_id``. Batch 0 is the
-  initial history; each delivery is appended as its own batch with dynamic
-  partition overwrite, so a retried batch replaces only itself and earlier
+  initial history; each delivery is appended as its own batch in its own
+  partition, so a retried batch replaces only itself and earlier
   batches are never rewritten. A batch ``b`` is screened against the
   batches below ``b`` only, so re-running it gives the same result;
 * ``reports/<name>``: one folder per report, replaced on every run;
@@ -88,16 +88,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Write ``df`` as the one partition ``column=value`` of the table at
+    ``path``, replacing what that partition held even if ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def append_batch(lines: DataFrame, ws: Workspace, batch_id: int) -> None:
     """Write ``lines`` as history batch ``batch_id``, replacing only that
     batch if it exists."""
-    (
-        lines.select(*LINES_SCHEMA.fieldNames())
-        .withColumn("batch_id", F.lit(batch_id).cast("int"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(ws.path("history"))
+    write_partition(
+        lines.select(*LINES_SCHEMA.fieldNames()), ws.path("history"), "batch_id", batch_id
     )
 
 
@@ -121,13 +122,8 @@ def commit_batch(spark: SparkSession, ws: Workspace, delivery_key: str, batch_id
     """Log batch ``batch_id`` as committed for ``delivery_key``, with the
     line count read back from the written batch."""
     n_lines = read_history(spark, ws).filter(F.col("batch_id") == batch_id).count()
-    (
-        spark.createDataFrame([(delivery_key, n_lines, batch_id)], DELIVERIES_SCHEMA)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(ws.path("deliveries"))
-    )
+    row = spark.createDataFrame([(delivery_key, n_lines, batch_id)], DELIVERIES_SCHEMA)
+    write_partition(row, ws.path("deliveries"), "batch_id", batch_id)
 
 
 def committed_history(spark: SparkSession, ws: Workspace) -> DataFrame:

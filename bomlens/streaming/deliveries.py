@@ -3,12 +3,12 @@
 Member rows (``bom_files`` rows) arrive as files in a folder; a Structured
 Streaming query reads them with the table's declared schema and hands each
 micro-batch to :func:`process_deliveries`. The sheet rows stay a static
-table joined to the members of one delivery at a time.
+table, joined once to the members of a micro-batch.
 
 For every delivery ``d`` in a micro-batch, in ascending order:
 
-1. its clean lines are built from its members and written as history
-   batch ``d`` (dynamic partition overwrite: only that batch is replaced);
+1. its clean lines are written as history batch ``d``, which replaces only
+   that batch;
 2. unless it is the initial history (``delivery_no`` 0), it is screened
    against the committed history batches below ``d`` and its incoming
    report is written to the ``delivery_no=d`` partition of the report
@@ -17,10 +17,9 @@ For every delivery ``d`` in a micro-batch, in ascending order:
 
 The stream's checkpoint hands every arrival file to exactly one committed
 micro-batch, and the commit log makes each delivery's work idempotent: a
-micro-batch retried after a failure rewrites the same partitions with the
-same rows, and a delivery that is already committed is skipped, so members
-offered again are recognised as a replay and change nothing. Deliveries
-must arrive in order; several may share a micro-batch.
+micro-batch retried after a failure writes the same rows again, and members
+offered a second time change nothing. Members that arrive late, even after
+later deliveries, are added to their own batch.
 """
 
 from __future__ import annotations
@@ -38,12 +37,14 @@ from bomlens.plans.store import (
     Workspace,
     append_batch,
     commit_batch,
-    committed_batches,
     history_before,
     path_exists,
+    read_deliveries,
     read_history,
+    write_partition,
 )
 from bomlens.sources.tables import BOM_FILES_SCHEMA
+from bomlens.staging import materialize
 
 REPORT_COLUMNS = [
     "delivery_no",
@@ -69,43 +70,25 @@ def delivery_key(delivery_no: int) -> str:
     return f"delivery-{delivery_no}"
 
 
-def screen_delivery(
-    spark: SparkSession,
-    members: DataFrame,
-    bom_lines: DataFrame,
-    watch_ids: DataFrame,
-    ws: Workspace,
-    delivery_no: int,
-    cfg: BomConfig = DEFAULT_CONFIG,
-    before_commit: Callable[[int], None] | None = None,
+def report_delivery(
+    spark: SparkSession, watch_ids: DataFrame, ws: Workspace, delivery_no: int, cfg: BomConfig
 ) -> None:
-    """Screen and absorb one delivery given its member rows.
-
-    The delivery's clean lines are written as its history batch first; the
-    batch stays invisible to every reader until it is committed, and the
-    screening reads it back as the incoming lines, so the sheet rows are
-    joined and normalised once.
-    """
-    append_batch(ingest.clean_lines(members, bom_lines, cfg), ws, delivery_no)
-    if delivery_no > 0:
-        incoming = (
-            read_history(spark, ws)
-            .filter(F.col("batch_id") == delivery_no)
-            .select(*LINES_SCHEMA.fieldNames())
-        )
-        lines = history_before(spark, ws, delivery_no).unionByName(incoming)
-        (
-            reports.incoming_report(lines, watch_ids, cfg)
-            .withColumn("delivery_no", F.lit(delivery_no).cast("int"))
-            .select(*REPORT_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_no")
-            .parquet(ws.report_path(REPORT_FOLDER))
-        )
-    if before_commit is not None:
-        before_commit(delivery_no)
-    commit_batch(spark, ws, delivery_key(delivery_no), delivery_no)
+    """Screen a delivery's history batch against the batches before it. The
+    initial history is not screened."""
+    if delivery_no == 0:
+        return
+    incoming = (
+        read_history(spark, ws)
+        .filter(F.col("batch_id") == delivery_no)
+        .select(*LINES_SCHEMA.fieldNames())
+    )
+    lines = history_before(spark, ws, delivery_no).unionByName(incoming)
+    report = (
+        reports.incoming_report(lines, watch_ids, cfg)
+        .withColumn("delivery_no", F.lit(delivery_no).cast("int"))
+        .select(*REPORT_COLUMNS)
+    )
+    write_partition(report, ws.report_path(REPORT_FOLDER), "delivery_no", delivery_no)
 
 
 def process_deliveries(
@@ -117,24 +100,40 @@ def process_deliveries(
     before_commit: Callable[[int], None] | None = None,
 ) -> None:
     """The body of one micro-batch: every delivery it holds, in order.
-    Deliveries already committed are skipped (a replay)."""
+
+    The sheet rows of all its members are joined and normalised once. A
+    delivery may arrive in several files and micro-batches: lines of members
+    that its history batch lacks are added to the batch, and the delivery and
+    those after it are screened again, so the result is that of one complete
+    arrival. Members already absorbed (a replay) change nothing.
+
+    A batch is written first and then logged with its line count. If the two
+    differ, an attempt died in between, and the delivery is done again.
+    """
     spark = members.sparkSession
+    lines = materialize(ingest.clean_lines(members, bom_lines, cfg))
     # One row per delivery of the micro-batch: a handful of numbers.
     numbers = sorted(r["delivery_no"] for r in members.select("delivery_no").distinct().collect())
-    committed = committed_batches(spark, ws)
     for d in numbers:
-        if delivery_key(d) in committed:
-            continue
-        screen_delivery(
-            spark,
-            members.filter(F.col("delivery_no") == d),
-            bom_lines,
-            watch_ids,
-            ws,
-            d,
-            cfg,
-            before_commit,
-        )
+        own = lines.filter(F.col("delivery_no") == d)
+        logged = {
+            r["delivery_key"]: (r["batch_id"], r["n_lines"])
+            for r in read_deliveries(spark, ws).collect()
+        }
+        if delivery_key(d) in logged:
+            held = read_history(spark, ws).filter(F.col("batch_id") == d).drop("batch_id")
+            late = own.join(held.select("member_id").distinct(), "member_id", "left_anti")
+            late = late.select(*LINES_SCHEMA.fieldNames())
+            if late.isEmpty() and held.count() == logged[delivery_key(d)][1]:
+                continue
+            own = materialize(held.select(*LINES_SCHEMA.fieldNames()).unionByName(late))
+        append_batch(own, ws, d)
+        report_delivery(spark, watch_ids, ws, d, cfg)
+        for later in sorted(b for b, _ in logged.values() if b > d):
+            report_delivery(spark, watch_ids, ws, later, cfg)
+        if before_commit is not None:
+            before_commit(d)
+        commit_batch(spark, ws, delivery_key(d), d)
 
 
 def start_delivery_stream(

@@ -87,3 +87,37 @@ def test_export_replaces_the_previous_run(spark, folder):
     assert first == second and set(first) == set(EXPORTED_REPORTS_SQL)
     for name, sql in EXPORTED_REPORTS_SQL.items():
         assert assert_same_rows(read_report(spark, ws, name), sql, folder) == second[name]
+
+
+def test_each_screened_inbox_keeps_its_own_batch(spark, folder):
+    t = BomTables.load(spark, folder)
+    ws = Workspace.fresh(spark, "test-inboxes")
+
+    def inbox(*deliveries):
+        wanted = F.col("delivery_no").isin(0, *deliveries)
+        return BomTables(t.bom_files.filter(wanted), t.bom_lines, t.watch_items)
+
+    def batches():
+        return {b: _rows(read_history(spark, ws).filter(F.col("batch_id") == b)) for b in (0, 1, 2)}
+
+    jobs.screen(spark, inbox(1), ws)
+    first = batches()
+    jobs.screen(spark, inbox(*range(2, 13)), ws)
+    both = batches()
+    assert both[0] == first[0] and both[1] == first[1] and first[1] and both[2]
+    jobs.screen(spark, inbox(*range(2, 13)), ws)
+    assert batches() == both
+
+
+def test_rewriting_a_batch_without_rows_empties_it(spark):
+    ws = Workspace.fresh(spark, "test-empty")
+    schema = (
+        "member_id bigint, row_no int, delivery_no int, member_seq bigint, source_type string, "
+        "source_file string, component string, material string, description string"
+    )
+    # The line below is made up for the test.
+    line = (1, 1, 0, 1, "Historical", "a.xlsx", "KM1", "M1", "")
+    append_batch(spark.createDataFrame([line], schema), ws, 0)
+    append_batch(spark.createDataFrame([line], schema), ws, 1)
+    append_batch(spark.createDataFrame([], schema), ws, 1)
+    assert [r["batch_id"] for r in read_history(spark, ws).collect()] == [0]

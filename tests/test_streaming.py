@@ -8,6 +8,7 @@ missing material, a landing copy of a row and a delivery with a new pair.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -145,3 +146,17 @@ def test_replayed_delivery_changes_nothing(spark):
     _run(spark, ws, lines, watch, arrivals)
     assert _report_rows(spark, ws) == reports
     assert {tuple(r) for r in history_batches(spark, ws).collect()} == batches
+
+
+def test_members_arriving_apart_give_the_same_as_together(spark):
+    """One member per file and micro-batch, the last one after a later delivery."""
+    ws = Workspace.fresh(spark, "test-late")
+    members, lines, watch, arrivals = _inputs(spark, ws)
+    for member_id in (1, 2, 3, 4, 5, 7, 6):
+        members.filter(F.col("member_id") == member_id).coalesce(1).write.mode("append").parquet(arrivals)
+        start_delivery_stream(
+            spark, arrivals, lines, watch, ws, max_files_per_trigger=1
+        ).awaitTermination()
+    assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
+    batches = {r["batch_id"]: r["n_lines"] for r in history_batches(spark, ws).collect()}
+    assert batches == dict(Counter(x[0] for x in _clean()))
