@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, small_batches
 from bomlens.llm.toxicity import fit_line
 from bomlens.llm.words import SPACED, hash_words, text_slices
 
@@ -287,6 +287,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     0.5.
     """
     kind = "struct<score:double,text:double,page:double>"
+    small_batches(docs.sparkSession)
     model = co_train(docs, labels)
     if model is None:
         half = F.lit(0.5)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, small_batches
 from bomlens.llm.words import ALPHANUMERIC, Words, hash_words, text_slices, windows
 
 WINDOW_WORDS = 10
@@ -223,6 +223,7 @@ def with_contamination(
     repeated items count once, items with a null id cannot be named and are
     left out. An empty benchmark leaves every document clean.
     """
+    small_batches(docs.sparkSession)
     items = (
         benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
         .where("item_id is not null and text is not null")

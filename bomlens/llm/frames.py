@@ -1,8 +1,8 @@
-"""Small helpers for tables whose other columns are not known."""
+"""Small helpers for tables of whole texts with columns not known in advance."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -11,3 +11,16 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``TEXTS_PER_BATCH`` rows at a time to
+    Python. Its default suits narrow rows; as many whole texts fill hundreds
+    of megabytes on either side. A lower setting stays."""
+    now = int(spark.conf.get(BATCH_ROWS))
+    if now <= 0 or now > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)

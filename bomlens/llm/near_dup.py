@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.llm.components import connected_components
+from bomlens.llm.frames import small_batches
 from bomlens.llm.words import SPACED, hash_words, mix, shingles, text_slices
 from bomlens.staging import materialize
 
@@ -365,6 +366,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked with nothing, so all of them are kept. An empty table gives an
     empty result.
     """
+    small_batches(docs.sparkSession)
     prints = materialize(fingerprints(docs))
     same = prints.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     same = materialize(

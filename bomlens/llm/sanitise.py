@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, small_batches
 from bomlens.llm.spans import count_of, listed
 from bomlens.llm.words import ALPHANUMERIC, hash_words, text_slices
 from bomlens.staging import materialize
@@ -203,6 +203,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     ignored. Null and empty texts have no spans. A text without personal data
     has no terms either, whatever its words reveal elsewhere.
     """
+    small_batches(docs.sparkSession)
     find = F.arrow_udf(_find, _FOUND)
     found = materialize(docs.select("doc_id", find(F.col("text").cast("string")).alias("f")).select("doc_id", "f.*"))
     near = found.where(F.size("near") > 0).select("doc_id", F.explode("near").alias("w")).select("doc_id", "w.*")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, small_batches
 from bomlens.llm.spans import count_of, listed
 from bomlens.staging import materialize
 
@@ -111,6 +111,7 @@ def judged_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     ``docs`` needs ``doc_id`` (unique), ``text`` and the owner column; null is
     an owner like any other. Null and empty texts have no spans.
     """
+    small_batches(docs.sparkSession)
     find = F.arrow_udf(_find, _CANDIDATES)
     found = materialize(
         docs.select(
