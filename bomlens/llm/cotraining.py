@@ -237,7 +237,7 @@ def co_train(
     """
     rows = _labelled_rows(docs, labels, max_docs)
     y = np.array([r["quality"] for r in rows], float)
-    held = np.arange(len(rows)) % 3 == 2
+    held = np.random.default_rng(7).random(len(rows)) < 1 / 3
     if len(np.unique(y[~held])) < 2 or len(np.unique(y[held])) < 2:
         return None
     texts = [np.frombuffer(r["text"], np.int32) for r in rows]
