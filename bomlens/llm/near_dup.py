@@ -165,6 +165,12 @@ def _value_at(position) -> F.Column:
     return F.element_at("signature", (position + 1).cast("int"))
 
 
+def _branch(k: int) -> F.Column:
+    """The child of ``node`` that the ``k``-th value selected there leads to."""
+    chosen = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(N_HASHES))
+    return F.xxhash64("node", chosen, _value_at(chosen))
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between documents that some tree leaf relates.
 
@@ -172,11 +178,19 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     """
     step = N_HASHES // N_TREES
     roots = F.array(*[F.xxhash64(F.lit(t), _value_at(F.lit(t * step))) for t in range(N_TREES)])
-    at = sets.select("doc_id", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("parent_n"))
+    at = sets.select("doc_id", "signature", F.explode(roots).alias("node"))
+    at = at.select("doc_id", "node", _branch(0).alias("next"))
     links, alike = None, []
     for level in range(1, MAX_LEVELS + 1):
-        sizes = at.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        at = materialize(at.join(sizes, "node"))
+        sizes = (
+            at.groupBy("node", "next")
+            .agg(F.count("*").alias("n"))
+            .groupBy("node")
+            .agg(F.sum("n").alias("n"), F.max(F.struct("n", "next")).alias("top"))
+            .where("n > 1")
+        )
+        dense = F.when(F.col("top.n") >= DENSE_SHARE * F.col("n"), F.col("top.next"))
+        at = materialize(at.join(sizes.select("node", "n", dense.alias("dense")), "node"))
         small = at.where(F.col("n") <= LEAF_SIZE).join(sets.select("doc_id", "sketch"), "doc_id")
         found = (
             small.select("node", "doc_id", "sketch")
@@ -186,9 +200,12 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         )
         links = found if links is None else links.unionAll(found)
         at = at.where(F.col("n") > LEAF_SIZE)
-        dense = F.lit(level == MAX_LEVELS) | F.coalesce(F.col("n") >= DENSE_SHARE * F.col("parent_n"), F.lit(False))
-        alike.append(at.where(dense).select("node", "doc_id"))
-        at = at.where(~dense)
+        if level == MAX_LEVELS:
+            alike.append(at.select("node", "doc_id"))
+            break
+        in_dense = F.col("next").eqNullSafe(F.col("dense"))
+        alike.append(at.where(in_dense).select(F.col("next").alias("node"), "doc_id"))
+        at = at.where(~in_dense)
         if at.isEmpty():
             break
         # A node branches by one selected value, and by a second one in as
@@ -196,16 +213,12 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(10_000)) < (
             10_000 * (100 - THRESHOLD_PERCENT) // THRESHOLD_PERCENT
         )
-        chosen = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(N_HASHES)) for k in range(2)]
-        children = [F.xxhash64("node", c, _value_at(c)) for c in chosen]
+        branches = F.when(second, F.array_distinct(F.array("next", _branch(1)))).otherwise(F.array("next"))
         at = at.join(sets.select("doc_id", "signature"), "doc_id").select(
-            "doc_id",
-            F.col("n").alias("parent_n"),
-            F.explode(
-                F.when(second, F.array_distinct(F.array(*children))).otherwise(F.array(children[0]))
-            ).alias("node"),
+            "doc_id", "signature", F.explode(branches).alias("node")
         )
-    # Members of a dense node, or of one that a whole path of values left
+        at = at.select("doc_id", "node", _branch(0).alias("next"))
+    # Members of a dense branch, or of a node that a whole path of values left
     # large, are candidates of each other without a comparison.
     at = reduce(DataFrame.unionAll, alike)
     first = at.groupBy("node").agg(F.min("doc_id").alias("b"))
