@@ -1,8 +1,8 @@
 """Readers for the landed BOM tables, always with explicit schemas.
 
 ``bom_files`` holds one row per archive member, ``bom_lines`` one row per
-spreadsheet row under the header and ``watch_items`` the hand-kept list of
-critical components. A folder of tables holds ``<name>.parquet`` for each.
+spreadsheet row under the header, ``watch_items`` the hand-kept list of
+critical components and ``landed_files`` delivered files in their raw bytes. A folder of tables holds ``<name>.parquet`` for each.
 """
 
 from __future__ import annotations
@@ -41,10 +41,21 @@ WATCH_ITEMS_SCHEMA = T.StructType(
     ]
 )
 
+LANDED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "bom_files": BOM_FILES_SCHEMA,
     "bom_lines": BOM_LINES_SCHEMA,
     "watch_items": WATCH_ITEMS_SCHEMA,
+    "landed_files": LANDED_FILES_SCHEMA,
 }
 
 
