@@ -210,3 +210,26 @@ RULES_RUN_SQL = _over_mining(
   support, confidence, lift
 FROM r_rules"""
 )
+CATALOG_RULES_ALL_FILES_SQL = (
+    "WITH "
+    + MINING_CTE
+    + f""",
+all_item_lines AS (
+  SELECT t.* FROM top_decile_lines t
+  JOIN (SELECT component, material, status, count(*) AS n_item FROM top_decile_lines GROUP BY ALL) c
+    USING (component, material, status)
+  WHERE c.n_item * {_CAT_SUPPORT.denominator}
+    >= (SELECT count(DISTINCT source_file) FROM top_decile_lines) * {_CAT_SUPPORT.numerator}
+),"""
+    + rules_ctes(
+        "all_item_lines",
+        _STATUS,
+        DEFAULT_CONFIG.catalog_min_support,
+        DEFAULT_CONFIG.catalog_min_confidence,
+        "u",
+    )
+    + """
+SELECT antecedent_component AS component, consequent_material AS material,
+  consequent_status AS status, support, confidence, lift
+FROM u_rules"""
+)

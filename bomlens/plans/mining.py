@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,6 +162,7 @@ def status_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_rules(catalog_slice(BomTables.load(spark, tables_dir))["frequent_item_lines"])
 
 
-def rules_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rules over the first five history members (the shipped rules job)."""
-    return rules_report(BomTables.load(spark, tables_dir))
+def catalog_rules_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rules between status items of every file left after pruning."""
+    cfg = replace(DEFAULT_CONFIG, catalog_top_files=None)
+    return catalog_rules(catalog_slice(BomTables.load(spark, tables_dir), cfg)["frequent_item_lines"], cfg)
