@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bomlens.operators.ingest import archive_members, skipped_files
 from bomlens.operators.metrics import PAIR
-from bomlens.operators.sizing import broadcast_if_small
 
 
 def archives(bom_files: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def archives(bom_files: DataFrame) -> DataFrame:
     )
 
 
-def pair_first_seen(lines: DataFrame, bom_files: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def pair_first_seen(lines: DataFrame, bom_files: DataFrame) -> DataFrame:
     """When each pair first appeared: the smallest delivery with a line of
     it (0 is the initial history), that archive's arrival time, and the
     number of deliveries holding it."""
@@ -27,19 +26,16 @@ def pair_first_seen(lines: DataFrame, bom_files: DataFrame, max_rows: int = 100_
         F.min("delivery_no").alias("first_delivery"),
         F.count_distinct("delivery_no").alias("n_deliveries"),
     )
-    arrivals = broadcast_if_small(
-        archives(bom_files).select(
-            F.col("delivery_no").alias("first_delivery"),
-            F.col("received_at").alias("first_received_at"),
-        ),
-        max_rows,
+    arrivals = archives(bom_files).select(
+        F.col("delivery_no").alias("first_delivery"),
+        F.col("received_at").alias("first_received_at"),
     )
     return per_pair.join(arrivals, "first_delivery", "left").select(
         *PAIR, "first_delivery", "first_received_at", "n_deliveries"
     )
 
 
-def delivery_summary(lines: DataFrame, bom_files: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def delivery_summary(lines: DataFrame, bom_files: DataFrame) -> DataFrame:
     """Per-archive intake: members, kept and skipped files, clean lines,
     files, pairs, and pairs first seen in that delivery."""
     base = archives(bom_files)
@@ -70,7 +66,7 @@ def delivery_summary(lines: DataFrame, bom_files: DataFrame, max_rows: int = 100
     )
     out = base
     for part in (kept, skipped, n_lines, n_files, n_pairs, n_new):
-        out = out.join(broadcast_if_small(part, max_rows), "delivery_no", "left")
+        out = out.join(part, "delivery_no", "left")
     counts = ["n_members", "n_kept", "n_skipped", "n_lines", "n_files", "n_pairs", "n_new_pairs"]
     return out.select(
         "delivery_no",

@@ -69,8 +69,9 @@ def pair_metrics(lines: DataFrame) -> DataFrame:
     round5(file_occurrence / component_total), and their sum is taken
     before rounding. N is a one-row aggregate joined by broadcast.
 
-    The distinct incidences are shuffled once; file counts, component
-    totals and N are all derived from that one exchange.
+    File counts, component totals and N each aggregate the distinct
+    incidences on their own key, so callers pass lines that are cheap to
+    read three times (a stored copy, of which each reads two or three columns).
     """
     incidences = pair_files(lines)
     n_files = _file_total_of(incidences)

@@ -66,7 +66,7 @@ def rules_ctes(source: str, cols: Sequence[str], support: str, confidence: str,
 
 _PAIR = ("component", "material")
 _STATUS = ("component", "material", "status")
-_Q = DEFAULT_CONFIG.catalog_quantile
+_Q = exact_fraction(DEFAULT_CONFIG.catalog_quantile)
 _CAT_SUPPORT = exact_fraction(DEFAULT_CONFIG.catalog_min_support)
 
 MINING_CTE = (
@@ -101,16 +101,18 @@ ranked_counts AS (
   FROM line_value_counts
 ),
 cut_pos AS (
-  SELECT DISTINCT key_kind, k, CAST("""
-    + repr(_Q)
-    + """ AS DOUBLE) * (k - 1) AS h FROM ranked_counts
+  SELECT DISTINCT key_kind, """
+    + str(_Q.numerator)
+    + """ * (k - 1) AS h, """
+    + str(_Q.denominator)
+    + """ AS parts FROM ranked_counts
 ),
 cuts AS (
   SELECT p.key_kind,
-    lo.n_lines + (p.h - floor(p.h)) * (hi.n_lines - lo.n_lines) AS cut
+    (lo.n_lines * (p.parts - p.h % p.parts) + hi.n_lines * (p.h % p.parts)) / p.parts AS cut
   FROM cut_pos p
-  JOIN ranked_counts lo ON lo.key_kind = p.key_kind AND lo.i = CAST(floor(p.h) AS BIGINT)
-  JOIN ranked_counts hi ON hi.key_kind = p.key_kind AND hi.i = CAST(ceil(p.h) AS BIGINT)
+  JOIN ranked_counts lo ON lo.key_kind = p.key_kind AND lo.i = p.h // p.parts
+  JOIN ranked_counts hi ON hi.key_kind = p.key_kind AND hi.i = (p.h + p.parts - 1) // p.parts
 ),
 decile_keys AS (
   SELECT v.key_kind, v.key_value, v.n_lines, c.cut

@@ -77,11 +77,12 @@ def quantile_cuts(value_counts: DataFrame, quantile: float = 0.9) -> DataFrame:
     """The exact, linearly interpolated ``quantile`` of line counts per kind.
 
     For the k counts of a kind sorted ascending c[0..k-1], h = q * (k - 1)
-    and cut = c[floor h] + (h - floor h) * (c[ceil h] - c[floor h]). The
-    order statistics are read from a histogram of distinct count values,
+    and cut = c[floor h] + (h - floor h) * (c[ceil h] - c[floor h]), worked
+    out in whole numbers up to one last division. The order statistics are read from a histogram of distinct count values,
     so the window runs over at most a few thousand rows per kind, however
     many keys there are.
     """
+    share = exact_fraction(quantile)
     hist = value_counts.groupBy("key_kind", "n_lines").agg(F.count(F.lit(1)).alias("_freq"))
     upto = Window.partitionBy("key_kind").orderBy("n_lines").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -90,20 +91,26 @@ def quantile_cuts(value_counts: DataFrame, quantile: float = 0.9) -> DataFrame:
         "_start", F.col("_end") - F.col("_freq")
     )
     pos = hist.groupBy("key_kind").agg(F.max("_end").alias("_k")).withColumn(
-        "_h", F.lit(quantile) * (F.col("_k") - 1)
+        "_h", F.lit(share.numerator) * (F.col("_k") - 1)
     )
-    pos = pos.withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
+    pos = pos.withColumn("_part", F.col("_h") % share.denominator)
+    pos = pos.withColumn(
+        "_lo", ((F.col("_h") - F.col("_part")) / share.denominator).cast("long")
+    ).withColumn("_hi", F.col("_lo") + (F.col("_part") > 0).cast("long"))
     # c[i] is the count value whose run [start, end) holds position i.
     at = hist.join(F.broadcast(pos), "key_kind")
-    picked = at.groupBy("key_kind", "_h", "_lo").agg(
+    picked = at.groupBy("key_kind", "_part").agg(
         F.min(F.when((F.col("_start") <= F.col("_lo")) & (F.col("_lo") < F.col("_end")), F.col("n_lines"))).alias("_c_lo"),
         F.min(F.when((F.col("_start") <= F.col("_hi")) & (F.col("_hi") < F.col("_end")), F.col("n_lines"))).alias("_c_hi"),
     )
     return picked.select(
         "key_kind",
         (
-            F.col("_c_lo").cast("double")
-            + (F.col("_h") - F.col("_lo")) * (F.col("_c_hi") - F.col("_c_lo")).cast("double")
+            (
+                F.col("_c_lo") * share.denominator
+                + F.col("_part") * (F.col("_c_hi") - F.col("_c_lo"))
+            )
+            / share.denominator
         ).alias("cut"),
     )
 

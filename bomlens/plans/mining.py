@@ -52,7 +52,7 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules with one consequent and antecedents of any size."""
     lines = landed_history_lean_lines(BomTables.load(spark, tables_dir))
-    itemsets = mining.frequent_itemsets(spark, lines)
+    itemsets = materialize(mining.frequent_itemsets(spark, lines))
     n_baskets = mining.basket_total(mining.item_incidence(lines)).first()["n_baskets"]
     return mining.association_rules(itemsets, n_baskets)
 
@@ -84,7 +84,7 @@ def rules_lines(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def rules_report(t: BomTables, cfg: BomConfig = DEFAULT_CONFIG) -> DataFrame:
     """One-to-one rules over the capped members, decoded."""
-    rules = mining.pair_rules(rules_lines(t, cfg), cfg.rules_min_support, cfg.rules_min_confidence)
+    rules = mining.pair_rules(materialize(rules_lines(t, cfg)), cfg.rules_min_support, cfg.rules_min_confidence)
     return mining.decode_rules(rules)
 
 
