@@ -1,8 +1,9 @@
 """License detection with ordered signature rules.
 
 Every licence has signatures of three strengths: an SPDX tag, a grant
-("licensed under the ..."), and the bare name. A text is checked against the
-signatures only of licences whose keyword it holds. Detections can overlap,
+("licensed under the ..."), and the bare name. Each signature has keywords of
+which its every match holds one, and a text is checked only against signatures
+with a keyword that it holds. Detections can overlap,
 as "GNU General Public License" holds the name of a shorter licence; one that
 lies inside another of equal or higher priority is suppressed.
 
@@ -11,26 +12,28 @@ Everything is row-local column work: no shuffle, no Python on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Phrases every scan looks for, with their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: label, keyword that must occur, SPDX identifier, name. Signatures are
+#: label, words of which every match of the name holds one, SPDX identifier, name. Signatures are
 #: matched against lower-case words joined by single spaces, so "2.0" is "2 0".
 LICENSES = (
-    ("0bsd", "bsd", "0bsd", "(?:bsd zero clause|zero clause bsd|0bsd)"),
+    ("0bsd", "bsd|0bsd", "0bsd", "(?:bsd zero clause|zero clause bsd|0bsd)"),
     ("afl-3.0", "academic", "afl 3 0", "academic free licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
     ("agpl-3.0", "affero", "agpl 3 0(?: only| or later)?", "(?:gnu )?affero general public licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
-    ("agpl-3.0", "agpl", "agpl 3 0(?: only| or later)?", "(?:gnu )?agpl ?v?3?(?: 0)?"),
+    ("agpl-3.0", "agpl|agplv|agpl3|agplv3", "agpl 3 0(?: only| or later)?", "(?:gnu )?agpl ?v?3?(?: 0)?"),
     ("apache-1.1", "apache", "apache 1 1", "apache (?:software )?licen[cs]e v(?:ersion)? ?1 1"),
     ("apache-2.0", "apache", "apache 2 0", "apache (?:software )?(?:licen[cs]e )?(?:v(?:ersion)? ?)?2(?: 0)?(?: licen[cs]e)?"),
     ("apsl-2.0", "apple", "apsl 2 0", "apple public source licen[cs]e"),
     ("artistic-1.0", "artistic", "artistic 1 0(?: perl)?", "artistic licen[cs]e 1 0"),
     ("artistic-2.0", "artistic", "artistic 2 0", "artistic licen[cs]e(?: v(?:ersion)?)? ?2(?: 0)?"),
-    ("beerware", "beer", "beerware", "beer ?ware licen[cs]e"),
-    ("bsd-2-clause", "bsd", "bsd 2 clause", "(?:simplified bsd|freebsd|2 clause bsd|bsd 2 clause)(?: licen[cs]e)?"),
+    ("beerware", "beer|beerware", "beerware", "beer ?ware licen[cs]e"),
+    ("bsd-2-clause", "bsd|freebsd", "bsd 2 clause", "(?:simplified bsd|freebsd|2 clause bsd|bsd 2 clause)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "bsd 3 clause", "(?:new bsd|modified bsd|revised bsd|3 clause bsd|bsd 3 clause)(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", "bsd 4 clause", "(?:original bsd|4 clause bsd|bsd 4 clause)(?: licen[cs]e)?"),
     ("bsl-1.0", "boost", "bsl 1 0", "boost software licen[cs]e"),
@@ -64,7 +67,7 @@ LICENSES = (
     ("gpl-2.0", "gplv2", "gpl 2 0(?: only| or later)?", "(?:gnu )?gplv2"),
     ("gpl-3.0", "gnu", "gpl 3 0(?: only| or later)?", "gnu general public licen[cs]e v(?:ersion)? ?3(?: 0)?"),
     ("gpl-3.0", "gplv3", "gpl 3 0(?: only| or later)?", "(?:gnu )?gplv3"),
-    ("gpl", "gpl", "gpl [123] 0(?: only| or later)?", "(?:gnu )?gpl(?: v?[123](?: 0)?)?"),
+    ("gpl", "gpl", "gpl", "(?:gnu )?gpl(?: v?[123](?: 0)?)?"),
     ("gpl", "gnu", "gpl", "gnu general public licen[cs]e"),
     ("hpnd", "historical", "hpnd", "historical permission notice and disclaimer"),
     ("ipl-1.0", "ibm", "ipl 1 0", "ibm public licen[cs]e"),
@@ -74,7 +77,7 @@ LICENSES = (
     ("lgpl-3.0", "lesser", "lgpl 3 0(?: only| or later)?", "(?:gnu )?lesser general public licen[cs]e v(?:ersion)? ?3(?: 0)?"),
     ("lgpl", "lesser", "lgpl", "(?:gnu )?lesser general public licen[cs]e"),
     ("lgpl", "library", "lgpl 2 0(?: only| or later)?", "gnu library general public licen[cs]e"),
-    ("lgpl", "lgpl", "lgpl [23] [01](?: only| or later)?", "(?:gnu )?lgpl(?: v?[23](?: [01])?)?"),
+    ("lgpl", "lgpl", "lgpl", "(?:gnu )?lgpl(?: v?[23](?: [01])?)?"),
     ("lppl-1.3c", "latex", "lppl 1 3c?", "latex project public licen[cs]e"),
     ("mit", "mit", "mit", "mit(?: x11)? licen[cs]e"),
     ("mit", "expat", "mit", "expat licen[cs]e"),
@@ -95,7 +98,7 @@ LICENSES = (
     ("postgresql", "postgresql", "postgresql", "postgresql licen[cs]e"),
     ("psf-2.0", "python", "(?:psf|python) 2 0", "python software foundation licen[cs]e"),
     ("public-domain", "domain", "licenseref public domain", "public domain"),
-    ("qpl-1.0", "qt", "qpl 1 0", "q(?:t)? public licen[cs]e"),
+    ("qpl-1.0", "q|qt", "qpl 1 0", "q(?:t)? public licen[cs]e"),
     ("ruby", "ruby", "ruby", "ruby licen[cs]e"),
     ("sleepycat", "sleepycat", "sleepycat", "sleepycat licen[cs]e"),
     ("sspl-1.0", "server", "sspl 1 0", "server side public licen[cs]e"),
@@ -118,13 +121,25 @@ FORMS = (
     ),
     ("{name}", 0.6),
 )
+
+
+def _first_words(pattern: str) -> str:
+    """What a match of ``pattern`` can begin with, joined by bars."""
+    return re.match(r"(?:\(\?:)?([a-z0-9|]+)", pattern)[1]
+
+
 RULES = tuple(
-    (label, keyword, priority, f" {form.format(spdx=spdx, name=name)}(?= |$)")
-    for label, keyword, spdx, name in LICENSES
+    (
+        label,
+        tuple((_first_words(spdx) if "{spdx}" in form else keywords).split("|")),
+        priority,
+        f" {form.format(spdx=spdx, name=name)}(?= |$)",
+    )
+    for label, keywords, spdx, name in LICENSES
     for priority, (form, _) in enumerate(FORMS)
 )
 #: No signature matches a text without one of these.
-HINTS = r" (?:licen[cs]|spdx|under |unlicen|gpl|lgpl|agpl|cc0|cc by|cddl|cecill|wtfpl|public domain|creative commons|mit no|historical permission|bsd|apache)"
+HINTS = r" (?:licen[cs]|spdx|under |unlicen|gpl|lgpl|agpl|cc0|cc by|cddl|cecill|wtfpl|public domain|creative commons|mit no|historical permission|bsd|0bsd|freebsd|apache)"
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPAN = "struct<start:bigint,minus_end:bigint,priority:int,label:string>"
@@ -207,7 +222,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.col("plain") == "", "").otherwise(F.concat(F.lit(" "), F.lower("plain"))).alias("words"),
     )
     words = F.col("words")
-    keywords = "|".join(sorted({r[1] for r in RULES}))
+    keywords = "|".join(sorted({k for r in RULES for k in r[1]}))
     gated = lowered.select(
         "doc_id",
         "words",
@@ -228,14 +243,14 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(label).alias("label"),
-                F.lit(keyword).alias("keyword"),
+                F.array(*[F.lit(k) for k in own_keywords]).alias("keywords"),
                 F.lit(priority).alias("priority"),
                 F.lit(pattern).alias("pattern"),
             )
-            for label, keyword, priority, pattern in RULES
+            for label, own_keywords, priority, pattern in RULES
         ]
     )
-    own = F.filter(rules, lambda r: F.array_contains("keywords", r["keyword"]))
+    own = F.filter(rules, lambda r: F.arrays_overlap("keywords", r["keywords"]))
     found = F.flatten(
         F.transform(own, lambda r: _spans(words, r["pattern"], r["priority"], r["label"]))
     )

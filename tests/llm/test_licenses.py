@@ -51,6 +51,47 @@ def test_phrases_and_labels(spark):
     assert rows[9]["labels"] == "cc-by-nc"
 
 
+def matches(pattern):
+    """All texts that a signature of plain words, (?:a|b), [ab] and ? matches."""
+
+    def choice(at):
+        found, own = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, own, at = found + own, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                piece, at = choice(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                piece, at = list(pattern[at + 1 : end].replace("1-4", "1234")), end + 1
+            else:
+                piece, at = [pattern[at]], at + 1
+            if pattern[at : at + 1] == "?":
+                piece, at = ["", *piece], at + 1
+            own = [a + b for a in own for b in piece]
+        return found + own, at
+
+    return choice(0)[0]
+
+
+def test_every_match_passes_its_own_gate():
+    for label, keywords, _, pattern in licenses.RULES:
+        for text in matches(pattern.removesuffix("(?= |$)")):
+            assert re.fullmatch(pattern, text), (label, text)
+            assert set(keywords) & set(text.split()) and re.search(licenses.HINTS, text), (label, text)
+
+
+def test_each_signature_alone_gives_its_label(spark):
+    tags = {(label, f"SPDX-License-Identifier: {text}") for label, _, spdx, _ in licenses.LICENSES for text in matches(spdx)}
+    names = {("agpl-3.0", "AGPLv3"), ("bsd-2-clause", "FreeBSD License"), ("beerware", "Beerware License")}
+    cases = sorted(tags | names | {("qpl-1.0", "Q Public License"), ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0-only")})
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.detect_licenses(docs).collect()}
+    assert [(found[i], t) for i, (_, t) in enumerate(cases)] == cases
+
+
 def test_hundreds_of_rules_compile():
     assert len(licenses.RULES) > 200
     assert all(re.compile(r[3]) for r in licenses.RULES)
