@@ -14,14 +14,15 @@ reach, so the join follows chosen paths:
    group is confirmed or refused on the full shingle sets.
 
 Two documents at the threshold miss each other in one single-level tree with
-probability 0.15, and in all sixteen with about 1e-13; a path of three
-levels still misses fewer than one pair in a thousand, and pairs that share
-a group through others are compared anyway.
+probability 0.15 for a threshold of 0.85, and in all sixteen with about 1e-13;
+a path of three levels still misses fewer than one pair in a thousand, and
+pairs that share a group through others are compared anyway.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -45,8 +46,6 @@ LEAF_SIZE = 32
 #: A branch that keeps this share of a node's documents shows that they are
 #: near copies of each other, which further branching would not part.
 DENSE_SHARE = 0.7
-#: Signature agreement that makes a candidate: five standard errors below the threshold.
-CANDIDATE_AGREEMENT = 0.62
 #: Documents compared on their full sets in one go.
 BLOCK_SIZE = 128
 
@@ -136,7 +135,14 @@ def _least_label(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         labels = after
 
 
-def _compare_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def candidate_agreement(threshold_percent: int) -> float:
+    """Signature agreement that makes a candidate: five standard errors below
+    the threshold, in whole percent."""
+    t = threshold_percent / 100
+    return math.floor(100 * (t - 5 * math.sqrt(t * (1 - t) / N_HASHES))) / 100
+
+
+def _compare_leaves(batches: Iterable[pa.RecordBatch], agreement: float) -> Iterator[pa.RecordBatch]:
     """Links from each document to the first of its node that its signature
     relates it to; all pairs within a node are compared."""
     for table in _runs(batches, "node"):
@@ -151,7 +157,7 @@ def _compare_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 break
             for part in np.array_split(left, len(left) // 100_000 + 1):
                 same = (sketch[part] == sketch[part + step]).sum(axis=1)
-                part = part[same >= CANDIDATE_AGREEMENT * N_HASHES]
+                part = part[same >= agreement * N_HASHES]
                 found.append((part, part + step))
         a, b = (np.concatenate(side) for side in zip(*found, strict=True))
         labels = _least_label(a, b, len(ids))
@@ -171,12 +177,13 @@ def _branch(k: int) -> F.Column:
     return F.xxhash64("node", chosen, _value_at(chosen))
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
+def candidate_links(sets: DataFrame, threshold_percent: int) -> DataFrame:
     """Links (a, b) between documents that some tree leaf relates.
 
     ``sets`` holds one row per distinct set (doc_id, signature, sketch).
     """
     step = N_HASHES // N_TREES
+    agreement = candidate_agreement(threshold_percent)
     roots = F.array(*[F.xxhash64(F.lit(t), _value_at(F.lit(t * step))) for t in range(N_TREES)])
     at = sets.select("doc_id", "signature", F.explode(roots).alias("node"))
     at = at.select("doc_id", "node", _branch(0).alias("next"))
@@ -196,7 +203,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             small.select("node", "doc_id", "sketch")
             .repartition("node")
             .sortWithinPartitions("node")
-            .mapInArrow(_compare_leaves, "a long, b long")
+            .mapInArrow(lambda batches: _compare_leaves(batches, agreement), "a long, b long")
         )
         links = found if links is None else links.unionAll(found)
         at = at.where(F.col("n") > LEAF_SIZE)
@@ -211,7 +218,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         # A node branches by one selected value, and by a second one in as
         # many cases as make 1 / threshold values in expectation.
         second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(10_000)) < (
-            10_000 * (100 - THRESHOLD_PERCENT) // THRESHOLD_PERCENT
+            10_000 * (100 - threshold_percent) // threshold_percent
         )
         branches = F.when(second, F.array_distinct(F.array("next", _branch(1)))).otherwise(F.array("next"))
         at = at.join(sets.select("doc_id", "signature"), "doc_id").select(
@@ -226,7 +233,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return links.unionAll(dense)
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
+def similar(sets: list[np.ndarray], threshold_percent: int) -> np.ndarray:
     """Which of ``sets`` reach the threshold, from exact intersections."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -244,10 +251,10 @@ def similar(sets: list[np.ndarray]) -> np.ndarray:
         block[owner[lo:hi], column[lo:hi] - begin] = 1
         common += block @ block.T
     union = sizes[:, None] + sizes[None, :] - common
-    return 100 * common >= THRESHOLD_PERCENT * union
+    return 100 * common >= threshold_percent * union
 
 
-def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterable[pa.RecordBatch], threshold_percent: int) -> Iterator[pa.RecordBatch]:
     """(a, b) from each document to the smallest one it reaches in its task."""
     for table in _runs(batches, "task"):
         tasks = table.column("task").to_numpy()
@@ -260,7 +267,7 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [
                 s for b in table.slice(begin, end - begin).to_batches() for s in text_sets(b)
             ]
-            a, b = np.nonzero(np.triu(similar([sets[i] for i in order]), 1))
+            a, b = np.nonzero(np.triu(similar([sets[i] for i in order], threshold_percent), 1))
             labels = _least_label(a, b, len(own))
             found_a.append(own[order])
             found_b.append(own[order][labels])
@@ -269,7 +276,7 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirmed(docs: DataFrame, tasks: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, tasks: DataFrame, threshold_percent: int) -> DataFrame:
     """Links found in each task on the full sets; ``tasks`` has (doc_id, task)."""
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -277,7 +284,7 @@ def _confirmed(docs: DataFrame, tasks: DataFrame) -> DataFrame:
         .select("task", "doc_id", "text")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(_confirm, "a long, b long")
+        .mapInArrow(lambda batches: _confirm(batches, threshold_percent), "a long, b long")
     )
 
 
@@ -286,7 +293,7 @@ def _blocks(members: DataFrame, n: str) -> F.Column:
     return F.pmod(F.xxhash64("doc_id", F.lit("block")), F.ceil(F.col(n) / BLOCK_SIZE))
 
 
-def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """(node, component) within groups too large for one task.
 
     First the most central members (those that agree best with the group's
@@ -332,7 +339,7 @@ def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame) -> DataF
     tasks = scored.select("doc_id", F.explode(against).alias("with"), "group").select(
         "doc_id", F.xxhash64("group", "with").alias("task")
     )
-    links = materialize(_confirmed(docs, tasks))
+    links = materialize(_confirmed(docs, tasks, threshold_percent))
     parts = materialize(
         members.select("group", "n", "doc_id").join(
             connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left"
@@ -364,12 +371,14 @@ def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame) -> DataF
         ).alias("p"),
     )
     tasks = pairs.select("doc_id", F.xxhash64("group", "p.r", "p.b").alias("task"))
-    return connected_components(links.unionAll(_confirmed(docs, tasks)))
+    return connected_components(links.unionAll(_confirmed(docs, tasks, threshold_percent)))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id, kept).
 
+    Documents are linked from a similarity of ``threshold_percent`` on.
+
     ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
     are ignored. ``n_shingles`` is the size of the document's shingle set, a
     text shorter than a shingle counting as one; ``component_id`` is the
@@ -389,7 +398,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     firsts = same.where("doc_id = first_id and n_shingles > 0").select("doc_id")
     sets = materialize(prints.join(firsts, "doc_id").select("doc_id", "signature", "sketch"))
-    groups = connected_components(candidate_links(sets))
+    groups = connected_components(candidate_links(sets, threshold_percent))
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     members = materialize(
         groups.join(sizes, "component").select(
@@ -397,12 +406,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
     )
     small = members.where(F.col("n") <= 2 * BLOCK_SIZE)
-    parts = _confirmed(docs, small.select("doc_id", F.col("group").alias("task"))).toDF(
+    parts = _confirmed(docs, small.select("doc_id", F.col("group").alias("task")), threshold_percent).toDF(
         "node", "component"
     )
     large = members.where(F.col("n") > 2 * BLOCK_SIZE)
     if not large.isEmpty():
-        parts = parts.unionAll(_large_groups(docs, large, sets))
+        parts = parts.unionAll(_large_groups(docs, large, sets, threshold_percent))
     return (
         same.join(parts.withColumnRenamed("node", "first_id"), "first_id", "left")
         .withColumn("component_id", F.coalesce("component", "first_id"))

@@ -40,7 +40,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to."""
-    return near_dup.near_duplicates(table(spark, tables_dir, "documents"))
+    return near_dup.near_duplicates(table(spark, tables_dir, "documents"), threshold_percent=85)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ from bomlens.llm.queries import table
 from bomlens.staging import materialize
 
 
+#: Similarity from which a training set holds two documents for copies.
+NEAR_COPY_PERCENT = 80
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return cotraining.keep_good(docs, table(spark, tables_dir, "labels"))
@@ -26,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     key = free_name(docs, "kept_doc")
-    kept = near_dup.near_duplicates(docs).where("kept").select("doc_id").withColumnRenamed("doc_id", key)
+    kept = near_dup.near_duplicates(docs, NEAR_COPY_PERCENT).where("kept").select("doc_id").withColumnRenamed("doc_id", key)
     return docs.join(kept, docs["doc_id"] == kept[key], "left_semi")
 
 

@@ -71,5 +71,16 @@ def test_one_large_group_matches_all_pairs(spark):
     assert result(spark, rows) == base
 
 
+def test_threshold_is_a_parameter(spark):
+    """Two texts of similarity 90 / 110, between both thresholds."""
+    words = [f"w{i}" for i in range(114)]
+    texts = [" ".join(words), " ".join(words[:94])]
+    sets = [shingle_set(t) for t in texts]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = lambda percent: near_dup.near_duplicates(docs, percent).where("kept").count()
+    assert (kept(85), kept(80)) == (2, 1)
+
+
 def test_empty_table(spark):
     assert result(spark, []) == set()
