@@ -39,12 +39,16 @@ _ASSIGN_HINT = re.compile(r"pass|secr|toke|api", re.IGNORECASE | re.ASCII)
 _OTHERS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
+    # Line breaks and slashes may be escaped, as in JSON; an encrypted key has header lines.
     "private_key": re.compile(
-        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
+        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+        r"(?:(?:\s|\\+[nrt])*+(?:[A-Za-z0-9]++-[A-Za-z0-9-]++|Comment|Subject|Version):[^\r\n\\]*+)*+"
+        r"(?P<body>(?:[A-Za-z0-9+/=\s]|\\+[nrt/])*+)(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
     ),
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
     "prefixed": re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
 }
+_BREAKS = re.compile(r"\s|\\+[nrt]|\\+(?=/)")
 _HINTS = {"access": "AKIA", "private_key": "-----BEGIN ", "web_token": "eyJ"}
 _CANDIDATE = pa.struct(
     [
@@ -74,8 +78,7 @@ def candidates(text: str | None) -> list[dict]:
         return []
     found = []
 
-    def add(kind: str, start: int, end: int, at: int) -> None:
-        value = text[at:end]
+    def add(kind: str, start: int, end: int, at: int, value: str) -> None:
         digest = hashlib.sha256(value.encode("utf-8", "replace")).hexdigest()[:32]
         found.append(
             {
@@ -91,11 +94,14 @@ def candidates(text: str | None) -> list[dict]:
     if _ASSIGN_HINT.search(text):
         for m in _ASSIGN.finditer(text):
             if m.end(1) - m.start(1) >= 6:
-                add("assign", m.start(), m.end(), m.start(1))
+                add("assign", m.start(), m.end(), m.start(1), m[1])
     for kind, pattern in _OTHERS.items():
         if _HINTS.get(kind, "") in text:
             for m in pattern.finditer(text):
-                add(kind, m.start(), m.end(), m.start())
+                # The same key counts as one however its lines are broken.
+                value = _BREAKS.sub("", m["body"]) if kind == "private_key" else m[0]
+                if value:
+                    add(kind, m.start(), m.end(), m.start(), value)
     return found
 
 
