@@ -1,7 +1,7 @@
 """Secrets in documents, told apart by who owns them.
 
 A key that many unrelated owners hold is a copied example; one that stays
-with a single owner and looks random is probably live. So the scan first
+with few owners is probably live, unless it is a known placeholder. So the scan first
 finds candidates in every text, then counts over the whole corpus in how many
 repositories and with how many owners each secret (by its hash) occurs.
 """
@@ -9,9 +9,7 @@ repositories and with how many owners each secret (by its hash) occurs.
 from __future__ import annotations
 
 import hashlib
-import math
 import re
-from collections import Counter
 
 import pandas as pd
 import pyarrow as pa
@@ -26,9 +24,13 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key", "web_token", "prefixed")
 #: A secret held by this many owners is a copied example.
 EXAMPLE_OWNERS = 3
-#: Bits per character below which a value does not look random.
-MIN_ENTROPY = 2.5
 PLACEHOLDER = "<secret>"
+#: Values that stand for a secret: one character throughout, or a known filler.
+_FILLER = re.compile(
+    r"(.)\1*|change[_-]?(?:me|this|it)|your[_.-].*|(?:example|placeholder|redacted|undefined)"
+    r"|password|passwd|secret|.*EXAMPLE(?:KEY)?",
+    re.IGNORECASE | re.DOTALL,
+)
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -57,21 +59,14 @@ _CANDIDATE = pa.struct(
         ("end", pa.int64()),
         ("value_start", pa.int64()),
         ("secret", pa.string()),
-        ("random", pa.bool_()),
+        ("filler", pa.bool_()),
     ]
 )
 _CANDIDATES = (
-    "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,secret:string,random:boolean>>"
+    "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,secret:string,filler:boolean>>"
 )
 
 
-def looks_random(value: str) -> bool:
-    """Whether the characters of ``value`` vary as in a generated key."""
-    counts = Counter(value)
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    return bits >= MIN_ENTROPY
-
-
 def candidates(text: str | None) -> list[dict]:
     """Everything in ``text`` with the form of a secret."""
     if not text:
@@ -87,7 +82,7 @@ def candidates(text: str | None) -> list[dict]:
                 "end": end,
                 "value_start": at,
                 "secret": digest,
-                "random": looks_random(value),
+                "filler": _FILLER.fullmatch(value) is not None,
             }
         )
 
@@ -112,7 +107,8 @@ def _find(texts: pa.Array) -> pa.Array:
 def judged_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """(doc_id, spans): every document with its candidates, each with the
     number of ``repositories`` (documents) and ``owners`` that hold the same
-    secret, and whether it looks ``live``.
+    secret, and whether it looks ``live``: held by few owners and no known
+    placeholder.
 
     ``docs`` needs ``doc_id`` (unique), ``text`` and the owner column; null is
     an owner like any other. Null and empty texts have no spans.
@@ -135,7 +131,7 @@ def judged_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         .agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
     )
     span = some.select("doc_id", F.explode("spans").alias("span")).withColumn("secret", F.col("span.secret"))
-    live = (F.col("owners") < EXAMPLE_OWNERS) & F.col("span.random")
+    live = (F.col("owners") < EXAMPLE_OWNERS) & ~F.col("span.filler")
     judged = (
         span.join(counts, "secret")
         .select(
