@@ -50,7 +50,7 @@ _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 class BenchmarkIndex:
     """The windows of all benchmark items, by length and hash."""
 
-    def __init__(self, item_ids: list[str], texts: list[str | None], length: int):
+    def __init__(self, item_ids: list[str | None], texts: list[str | None], length: int):
         self.item_ids = item_ids
         words = hash_words(pa.array(texts, pa.large_string()), ALPHANUMERIC)
         found: dict[int, dict[int, list[tuple[bytes, int]]]] = {}
@@ -117,7 +117,8 @@ def _scanner(index):
                 i = int(np.searchsorted(words.bounds, k, side="right")) - 1
                 begin = k - int(words.bounds[i])
                 spans[i].append((begin, begin + size))
-                items[i].add(index.value.item_ids[item])
+                if index.value.item_ids[item] is not None:
+                    items[i].add(index.value.item_ids[item])
             for i, count in enumerate(np.diff(words.bounds).tolist()):
                 merged = _merged(spans[i])
                 parts.append(
@@ -179,9 +180,12 @@ def _all_windows(id_column: str, lengths: list[int] | None) -> callable:
 def _joined_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Occurrences by a join of windows, for a benchmark of any size."""
     row = "start int, size int, hash long, spelled binary"
+    # An id gets a mark before it, so that the empty text stands for no id.
+    items = items.withColumn("item_id", F.coalesce(F.concat(F.lit("="), "item_id"), F.lit("")))
     known = items.mapInArrow(_all_windows("item_id", None), f"key string, {row}")
     lengths = [r[0] for r in known.select("size").distinct().collect()]  # at most WINDOW_WORDS
-    known = known.select(F.col("key").alias("item"), "size", "hash", "spelled").distinct()
+    item = F.when(F.col("key") != "", F.substr("key", F.lit(2)))
+    known = known.select(item.alias("item"), "size", "hash", "spelled").distinct()
     found = docs.mapInArrow(_all_windows("doc_id", lengths), f"key long, {row}")
     return found.join(known, ["size", "hash", "spelled"]).select(
         F.col("key").alias("doc_id"), "start", (F.col("start") + F.col("size")).alias("end"), "item"
@@ -220,13 +224,13 @@ def with_contamination(
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. An item with fewer than ten words is
     one window. Null, empty and wordless texts have no words and no hits;
-    repeated items count once, items with a null id cannot be named and are
-    left out. An empty benchmark leaves every document clean.
+    repeated items count once, the passages of items with a null id are found
+    like any other but not named in ``items``. An empty benchmark leaves every document clean.
     """
     small_batches(docs.sparkSession)
     items = (
         benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-        .where("item_id is not null and text is not null")
+        .where("text is not null")
         .distinct()
     )
     # A window starts at each word, so the words bound the windows.

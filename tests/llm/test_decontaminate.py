@@ -88,3 +88,13 @@ def test_empty_tables(spark, tables):
     assert decontaminate.contamination_report(frame.limit(0), benchmark).count() == 0
     clean = decontaminate.contamination_report(frame, benchmark.limit(0))
     assert clean.where(F.col("contaminated")).count() == 0
+
+
+def test_items_without_an_id_are_found(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"a b {passage} c d"), (2, "a b c")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    for most in (1000, 0):
+        rows = decontaminate.with_contamination(docs, benchmark, "hits", most).orderBy("doc_id").collect()
+        assert [[tuple(s) for s in r["hits"]["spans"]] for r in rows] == [[(2, 14)], []]
+        assert all(r["hits"]["items"] == [] for r in rows)
