@@ -3,10 +3,10 @@
 Taking out an e-mail address is not enough if the words around it occur with
 no one else: whoever knows the corpus can tell whom the text is about. So
 besides the personal data itself (the protected entities), the corpus tells
-how strongly each nearby term reveals an entity: the information that the term
-gives about it, as a share of all there is to know. Terms above a threshold
-are taken out of the texts that hold the entity; numbers are generalised to
-their length.
+how strongly each term of a text reveals an entity in it: the information that
+the term gives about it, as a share of all there is to know. Terms above a
+threshold are taken out of the texts that hold the entity, wherever they occur
+there; numbers are generalised to their length.
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ from bomlens.staging import materialize
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "term")
-#: Words on either side of an entity that may reveal it.
-CONTEXT_WORDS = 8
-#: Different contexts in which a term and an entity must meet.
-MIN_CONTEXTS = 3
+#: Different texts in which a term and an entity must meet.
+MIN_TEXTS = 3
 #: Share of an entity's information above which a term discloses it.
 MAX_DISCLOSURE = 0.8
 #: Terms are counted over the corpus if their hash falls on a marked bit.
@@ -81,14 +79,9 @@ def entities(text: str | None) -> list[tuple[str, int, int]]:
 
 
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_NEAR_TYPE = pa.struct(
-    [(c, pa.int64()) for c in ("entity", "context", "term", "start", "end")]
-)
-_FOUND_TYPE = pa.struct([("spans", pa.list_(_SPAN_TYPE)), ("near", pa.list_(_NEAR_TYPE))])
+_FOUND_TYPE = pa.struct([("spans", pa.list_(_SPAN_TYPE)), ("entities", pa.list_(pa.int64()))])
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
-_FOUND = (
-    f"struct<spans:{_SPANS},near:array<struct<entity:bigint,context:bigint,term:bigint,start:bigint,end:bigint>>>"
-)
+_FOUND = f"struct<spans:{_SPANS},entities:array<bigint>>"
 
 
 def _hash_of(text: str) -> int:
@@ -98,32 +91,6 @@ def _hash_of(text: str) -> int:
     return int((total * np.uint64(0x9E3779B97F4A7C15)).astype(np.int64))
 
 
-def _nearby(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each entity that are in no entity themselves."""
-    words = hash_words(pa.array([text], pa.large_string()), ALPHANUMERIC)
-    place = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
-    starts, ends = place[words.starts], place[words.ends]
-    taken = np.zeros(len(starts), bool)
-    ranges = []
-    for _, begin, end in spans:
-        first, last = np.searchsorted(ends, begin, side="right"), np.searchsorted(starts, end)
-        taken[first:last] = True
-        ranges.append((int(first), int(last)))
-    out = []
-    for (_, begin, end), (first, last) in zip(spans, ranges, strict=True):
-        around = [*range(max(0, first - CONTEXT_WORDS), first), *range(last, min(len(starts), last + CONTEXT_WORDS))]
-        around = [i for i in around if not taken[i]]
-        hashes = words.hashes[around]
-        with np.errstate(over="ignore"):
-            context = int(np.bitwise_xor.reduce(hashes * np.uint64(3), initial=np.uint64(0)).astype(np.int64))
-        entity = _hash_of(text[begin:end])
-        out += [
-            {"entity": entity, "context": context, "term": int(h), "start": int(starts[i]), "end": int(ends[i])}
-            for i, h in zip(around, hashes.view(np.int64), strict=True)
-        ]
-    return out
-
-
 def _find(texts: pa.Array) -> pa.Array:
     out = []
     for value in texts:
@@ -132,12 +99,43 @@ def _find(texts: pa.Array) -> pa.Array:
         out.append(
             {
                 "spans": [{"kind": k, "start": a, "end": b} for k, a, b in spans],
-                "near": _nearby(text, spans) if spans else [],
+                "entities": sorted({_hash_of(text[a:b]) for _, a, b in spans}),
             }
         )
     return pa.array(out, _FOUND_TYPE)
 
 
+def _other_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word of ``text`` that is in no entity."""
+    words = hash_words(pa.array([text], pa.large_string()), ALPHANUMERIC)
+    place = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+    starts, ends = place[words.starts], place[words.ends]
+    free = np.ones(len(starts), bool)
+    for _, begin, end in entities(text):
+        free[np.searchsorted(ends, begin, side="right") : np.searchsorted(starts, end)] = False
+    return words.hashes.view(np.int64)[free], starts[free], ends[free]
+
+
+def _terms(texts: pa.Array) -> pa.Array:
+    return pa.array([np.unique(_other_words(t.as_py())[0]) for t in texts], pa.list_(pa.int64()))
+
+
+def _mark(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Every occurrence of its ``terms`` in each text."""
+    out = []
+    for text, wanted in zip(texts, terms, strict=True):
+        marks = []
+        if wanted.is_valid:
+            own, starts, ends = _other_words(text.as_py())
+            hit = np.isin(own, wanted.values.to_numpy())
+            marks = [
+                {"kind": "term", "start": a, "end": b}
+                for a, b in zip(starts[hit].tolist(), ends[hit].tolist(), strict=True)
+            ]
+        out.append(marks)
+    return pa.array(out, pa.list_(_SPAN_TYPE))
+
+
 def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, n_docs) over the whole corpus, for ``terms`` and for the few
     others that share a mark; the marks have a fixed size."""
@@ -153,8 +151,9 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 words = hash_words(part.column("text"), ALPHANUMERIC)
                 wanted = np.flatnonzero(marks.value[words.hashes.view(np.int64) % MARK_BITS])
                 doc = np.searchsorted(words.bounds, wanted, side="right")
-                pairs = np.unique(np.stack([words.hashes[wanted].view(np.int64), doc], axis=1), axis=0)
-                term, n = np.unique(pairs[:, 0], return_counts=True)
+                term, which = np.unique(words.hashes[wanted].view(np.int64), return_inverse=True)
+                pairs = np.unique(which * (part.num_rows + 1) + doc)
+                n = np.bincount(pairs // (part.num_rows + 1), minlength=len(term))
                 yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], ["term", "n"])
 
     return (
@@ -165,57 +164,71 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term) where the term reveals the entity.
+def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(passage, term) where the term reveals an entity of the text.
 
-    With ``p`` as shares of documents, a term discloses ``log(p(e, t) / (p(e)
-    p(t))) / -log p(e)`` of an entity: 1 if it occurs only together with it.
-    ``near`` has one row (doc_id, entity, context, term) for each word near an
-    entity. Copies of one passage share their context and count once as
+    With ``p`` as shares of documents, a term discloses ``log(p(e | t) / p(e))
+    / -log p(e)`` of an entity: 1 if it occurs only together with it.
+    ``texts`` has one row (passage, n, entities, text) for each different text
+    with entities, of which there are ``n`` copies; copies count once as
     evidence.
     """
-    together = materialize(
-        near.groupBy("entity", "term", "context")
-        .agg(F.count_distinct("doc_id").alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
+    n_docs = F.lit(float(max(docs.count(), 1)))
+    own = texts.select("passage", "n", F.explode("entities").alias("entity"))
+    held = own.groupBy("entity").agg(F.sum("n").alias("n_entity"))
+    own = materialize(own.join(held, "entity"))
+    most = own.groupBy("passage").agg(F.max("n_entity").alias("most"))
+    terms = F.explode(F.arrow_udf(_terms, "array<bigint>")("text")).alias("term")
+    # p(e | t) is at most n_entity / n_docs, or else p(e). So terms in more
+    # documents than this disclose nothing, and need no pairing with entities.
+    reach = F.col("most") * F.pow(F.col("most") / n_docs, F.lit(MAX_DISCLOSURE - 1)) * (1 + 1e-9)
+    rare = materialize(
+        texts.join(most, "passage")
+        .select("passage", "most", terms)
+        .join(_document_counts(docs, texts.select(terms)), "term")
+        .where(F.col("n_docs") <= reach)
+        .select("passage", "term", "n_docs")
     )
-    if together.isEmpty():
-        return together.select("entity", "term")
-    n_docs = docs.count()
-    held = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    known = F.log(F.lit(float(n_docs))) - F.log("n_entity")
-    told = F.log("n_both") + F.log(F.lit(float(n_docs))) - F.log("n_entity") - F.log("n_docs")
-    return (
-        together.join(_document_counts(docs, together), "term")
-        .join(held, "entity")
-        .where((known > 0) & (told >= MAX_DISCLOSURE * known))
+    pairs = rare.join(own, "passage")
+    chance = F.col("n_entity") / n_docs
+    share = F.col("n_both") / F.col("n_docs")
+    disclosing = (
+        pairs.groupBy("entity", "term", "n_docs", "n_entity")
+        .agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_both"))
+        .where((F.col("n_texts") >= MIN_TEXTS) & (chance < 1) & (F.log(share) - F.log(chance) >= -MAX_DISCLOSURE * F.log(chance)))
         .select("entity", "term")
     )
+    return pairs.select("passage", "entity", "term").join(disclosing, ["entity", "term"]).select("passage", "term")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): every document with its personal data and the terms
     that disclose it.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are
-    ignored. Null and empty texts have no spans. A text without personal data
-    has no terms either, whatever its words reveal elsewhere.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null
+    and empty texts have no spans. A text without personal data has no terms
+    either, whatever its words reveal elsewhere.
     """
     small_batches(docs.sparkSession)
-    find = F.arrow_udf(_find, _FOUND)
-    found = materialize(docs.select("doc_id", find(F.col("text").cast("string")).alias("f")).select("doc_id", "f.*"))
-    near = found.where(F.size("near") > 0).select("doc_id", F.explode("near").alias("w")).select("doc_id", "w.*")
-    terms = (
-        near.join(disclosing_terms(docs, near), ["entity", "term"])
-        .select("doc_id", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("span").alias("terms"))
+    text = F.col("text").cast("string")
+    found = docs.select("doc_id", text.alias("text"), F.arrow_udf(_find, _FOUND)(text).alias("f"))
+    found = materialize(
+        found.select("doc_id", "f.*", F.when(F.size("f.entities") > 0, F.col("text")).alias("text"))
+    )
+    personal = found.where("text is not null").withColumn("passage", F.xxhash64("text"))
+    texts = materialize(
+        personal.groupBy("passage").agg(
+            F.count("*").alias("n"), F.first("entities").alias("entities"), F.first("text").alias("text")
+        )
     )
-    return found.join(terms, "doc_id", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))).cast(_SPANS).alias("spans")
+    terms = disclosing_terms(docs, texts).groupBy("passage").agg(F.collect_set("term").alias("terms"))
+    marks = F.arrow_udf(_mark, _SPANS)("text", "terms")
+    with_terms = (
+        personal.join(terms, "passage", "left")
+        .select("doc_id", "spans", marks.alias("marks"))
+        .select("doc_id", F.concat("spans", "marks").cast(_SPANS).alias("spans"))
     )
+    return found.where("text is null").select("doc_id", "spans").unionAll(with_terms)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

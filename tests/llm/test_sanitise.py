@@ -69,5 +69,15 @@ def test_only_disclosing_terms_go(spark):
     assert all(out[i] == rows[i] for i in range(13, len(rows)))
 
 
+def test_disclosing_terms_go_wherever_they_occur(spark):
+    rng = random.Random(11)
+    words = lambda: " ".join(f"w{rng.randint(0, 29)}" for _ in range(40))
+    rows = [f"alpinist {words()} zoe@x.org {words()} alpinist" for _ in range(3)] + [words() for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in sanitise.sanitised(docs).collect()}
+    for i in range(3):
+        assert out[i] == rows[i].replace("alpinist", "<term>").replace("zoe@x.org", "<email>")
+
+
 def test_empty_table(spark):
     assert sanitise.personal_data_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
