@@ -26,8 +26,8 @@ from bomlens.staging import materialize
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "term")
-#: Different texts in which a term and an entity must meet.
-MIN_TEXTS = 3
+#: Texts without a bond between term and entity that every estimate starts from.
+PRIOR_TEXTS = 1.5
 #: Share of an entity's information above which a term discloses it.
 MAX_DISCLOSURE = 0.8
 #: Terms are counted over the corpus if their hash falls on a marked bit.
@@ -168,7 +168,9 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """(passage, term) where the term reveals an entity of the text.
 
     With ``p`` as shares of documents, a term discloses ``log(p(e | t) / p(e))
-    / -log p(e)`` of an entity: 1 if it occurs only together with it.
+    / -log p(e)`` of an entity: 1 if it occurs only together with it. The less
+    often the two have met, the closer ``p(e | t)`` is held to ``p(e)``, as if
+    ``PRIOR_TEXTS`` more texts had the term and the entity only by chance.
     ``texts`` has one row (passage, n, entities, text) for each different text
     with entities, of which there are ``n`` copies; copies count once as
     evidence.
@@ -191,11 +193,12 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     )
     pairs = rare.join(own, "passage")
     chance = F.col("n_entity") / n_docs
-    share = F.col("n_both") / F.col("n_docs")
+    with_term = F.col("n_docs") * F.col("n_texts") / F.col("n_both")
+    share = (F.col("n_texts") + PRIOR_TEXTS * chance) / (with_term + PRIOR_TEXTS)
     disclosing = (
         pairs.groupBy("entity", "term", "n_docs", "n_entity")
         .agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_both"))
-        .where((F.col("n_texts") >= MIN_TEXTS) & (chance < 1) & (F.log(share) - F.log(chance) >= -MAX_DISCLOSURE * F.log(chance)))
+        .where((chance < 1) & (F.log(share) - F.log(chance) >= -MAX_DISCLOSURE * F.log(chance)))
         .select("entity", "term")
     )
     return pairs.select("passage", "entity", "term").join(disclosing, ["entity", "term"]).select("passage", "term")

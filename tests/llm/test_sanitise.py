@@ -79,5 +79,22 @@ def test_disclosing_terms_go_wherever_they_occur(spark):
         assert out[i] == rows[i].replace("alpinist", "<term>").replace("zoe@x.org", "<email>")
 
 
+def test_an_entity_met_once_loses_its_terms_in_the_whole_text(spark):
+    rng = random.Random(10)
+    common = [f"w{i}" for i in range(30)]
+    words = lambda n=40: " ".join(rng.choice(common) for _ in range(n))
+    rows = [
+        f"alpinist {words()} zoe@x.org {words()} alpinist {words()}",
+        f"{words()} sam@x.org {words()} glazier",
+        f"glazier {words()} sam@x.org {words()}",
+    ]
+    rows += [words() for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in sanitise.sanitised(docs).collect()}
+    assert out[0] == rows[0].replace("alpinist", "<term>").replace("zoe@x.org", "<email>")
+    for i in (1, 2):
+        assert out[i] == rows[i].replace("glazier", "<term>").replace("sam@x.org", "<email>")
+
+
 def test_empty_table(spark):
     assert sanitise.personal_data_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
