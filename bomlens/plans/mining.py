@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
-from bomlens.operators import ingest, mining, prune
+from bomlens.operators import closed_sets, ingest, mining, prune
 from bomlens.operators.ingest import HISTORICAL
 from bomlens.plans.common import BomTables, materialize
 
@@ -166,3 +166,17 @@ def catalog_rules_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rules between status items of every file left after pruning."""
     cfg = replace(DEFAULT_CONFIG, catalog_top_files=None)
     return catalog_rules(catalog_slice(BomTables.load(spark, tables_dir), cfg)["frequent_item_lines"], cfg)
+
+
+def closed_status_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed frequent itemsets of status items over every file left after
+    pruning; they stand for all frequent itemsets, whatever their size."""
+    cfg = replace(DEFAULT_CONFIG, catalog_top_files=None)
+    mined = catalog_slice(BomTables.load(spark, tables_dir), cfg)["frequent_item_lines"]
+    return closed_sets.closed_itemsets(mined, cfg.catalog_min_support, prune.STATUS_ITEM)
+
+
+def rule_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history's association rules without those that follow from others."""
+    lines = history_lean_lines(BomTables.load(spark, tables_dir))
+    return closed_sets.rule_basis(lines, DEFAULT_CONFIG.rules_min_support, DEFAULT_CONFIG.rules_min_confidence)
