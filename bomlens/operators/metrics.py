@@ -77,9 +77,16 @@ def pair_metrics(lines: DataFrame) -> DataFrame:
     n_files = _file_total_of(incidences)
     pair_counts = incidences.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("file_occurrence"))
     counts = pair_counts.join(_component_totals_of(incidences), "component")
+    return with_rates(counts.crossJoin(F.broadcast(n_files)))
+
+
+def with_rates(counts: DataFrame, *others: str | F.Column) -> DataFrame:
+    """Pair metrics from file_occurrence, component_total and n_files, after
+    the ``others`` of the columns."""
     raw_support = F.col("file_occurrence") / F.col("n_files")
     raw_confidence = F.col("file_occurrence") / F.col("component_total")
-    return counts.crossJoin(F.broadcast(n_files)).select(
+    return counts.select(
+        *others,
         *PAIR,
         "file_occurrence",
         "component_total",

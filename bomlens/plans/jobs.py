@@ -1,18 +1,20 @@
 """The whole jobs: ingest, screening, catalog, rules and report export.
 
 Each job keeps its state in a :class:`~bomlens.plans.store.Workspace` on
-shared storage. The ingest lands the lines once; every later step reads
-the landed, normalised lines and never normalises them again. A job
-writes its reports first and extends the history last, logging the new
-batch only after it is written, so a job that dies at any step can simply
-be run again:
-
-* the screening job screens one delivery against the committed batches
-  below its own batch and adds only the lines of pairs the history lacked;
-  re-running it rewrites the same batch with the same lines;
-* the catalog job screens the inbox members no committed batch consumed,
-  appends all their lines as a new batch and marks them consumed; a second
-  run with no new delivery finds nothing pending.
+shared storage. The ingest lands the lines of each archive member once and
+records the member; later runs leave the sheet rows of recorded members
+unread, and every later step reads the landed, normalised lines. A job writes
+its reports first and publishes its history batch last, so a job that dies at
+any step can simply be run again:
+
+* the screening job screens one delivery against the history batches below
+  its own and adds only the lines of pairs the history lacked; re-running it
+  replaces its batch by the same lines;
+* the catalog job screens the inbox members that no batch has absorbed and
+  appends all their lines as a new batch; a second run with no new delivery
+  finds nothing pending.
+
+Stage copies that a job makes on the way are deleted when it ends.
 
 The query functions at the bottom take ``(spark, tables_dir)`` and run a
 job in a fresh workspace under the session's ``spark.checkpoint.dir``.
@@ -20,6 +22,8 @@ job in a fresh workspace under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,22 +35,21 @@ from bomlens.operators.reports import PairFacts
 from bomlens.plans import mining as mining_plans
 from bomlens.plans.common import BomTables, materialize
 from bomlens.plans.store import (
-    CONSUMED_SCHEMA,
     LINES_SCHEMA,
+    MEMBERS_SCHEMA,
+    Commit,
     Workspace,
-    append_batch,
-    commit_batch,
-    committed_batches,
-    committed_history,
-    history_before,
+    commits,
+    known_lines,
+    publish,
     read_history,
     read_report,
-    read_table,
+    read_state,
     report_counts,
-    write_partition,
     write_reports,
     write_table,
 )
+from bomlens.staging import temporary_stages
 
 HISTORY_KEY = "history"
 HISTORY_COLUMNS = [
@@ -66,41 +69,58 @@ HISTORY_COLUMNS = [
 def ingest_archive(
     spark: SparkSession, t: BomTables, ws: Workspace, cfg: BomConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Land the lines of every archive: write the skipped files, the
-    dropped-line quarantine and the normalised lines; return the lines.
-
-    The sheet rows are scanned and screened once; lines and quarantine are
-    both derived from that one written table.
+    """Land the lines of the archive members that this workspace has not
+    ingested yet, with their skipped files and dropped lines, and record the
+    members. Returns the lines of all members of ``t.bom_files``, whichever
+    run landed them.
+
+    The sheet rows of the new members are scanned and screened once; lines
+    and quarantine are both derived from that one copy. A member's rows are
+    taken as they were when it was ingested.
     """
-    write_table(ingest.skipped_files(t.bom_files, cfg), ws.path("skipped_files"))
-    rows = ingest.screened_rows(t.bom_files, t.bom_lines, "full", cfg)
-    write_table(rows, ws.path("screened"))
-    screened = spark.read.schema(rows.schema).parquet(ws.path("screened"))
-    write_table(ingest.quarantined_rows(screened), ws.path("dropped_lines"))
-    write_table(ingest.normalised_lines(screened, "full"), ws.path("lines"))
-    return landed_lines(spark, ws)
+    ingested = read_state(spark, ws, "members", MEMBERS_SCHEMA)
+    new = t.bom_files.join(ingested, "member_id", "left_anti")
+    first, last = new.agg(F.min("member_id"), F.max("member_id")).first()
+    if first is not None:
+        with temporary_stages(spark):
+            # The range lets the scan skip what earlier runs have read.
+            rows = t.bom_lines.where(F.col("member_id").between(first, last))
+            screened = materialize(ingest.screened_rows(new, rows, "full", cfg))
+            publish(
+                spark,
+                ws,
+                f"ingest-{uuid.uuid4().hex}",
+                0,
+                {
+                    "skipped_files": ingest.skipped_files(new, cfg),
+                    "dropped_lines": ingest.quarantined_rows(screened),
+                    "lines": ingest.normalised_lines(screened, "full"),
+                    "members": new.select("member_id").distinct(),
+                },
+            )
+    return landed_lines(spark, ws).join(t.bom_files.select("member_id"), "member_id", "left_semi")
 
 
 def landed_lines(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return read_table(spark, ws.path("lines"), LINES_SCHEMA)
+    """The lines of every ingested member."""
+    return read_state(spark, ws, "lines", LINES_SCHEMA).select(*LINES_SCHEMA.fieldNames())
 
 
 def seed_history(spark: SparkSession, lines: DataFrame, ws: Workspace) -> None:
-    """Write the initial history archive as batch 0, once."""
-    if HISTORY_KEY in committed_batches(spark, ws):
-        return
-    append_batch(lines.filter(F.col("source_type") == HISTORICAL), ws, 0)
-    commit_batch(spark, ws, HISTORY_KEY, 0)
+    """Publish the initial history archive as batch 0, once."""
+    if HISTORY_KEY not in commits(spark, ws):
+        history = lines.filter(F.col("source_type") == HISTORICAL)
+        publish(spark, ws, HISTORY_KEY, 0, {"history": history})
 
 
 def _facts(lines: DataFrame) -> PairFacts:
-    """Pair tables of ``lines``, each materialized once for all reports."""
-    lines = materialize(lines)
+    """Pair tables of stored ``lines``, each materialized once for all reports."""
     return PairFacts(lines, materialize(pair_metrics(lines)), materialize(pair_summary(lines)))
 
 
-def _next_batch(committed: dict[str, int]) -> int:
-    return max(committed.values(), default=-1) + 1
+def _batch_of(key: str, done: dict[str, Commit]) -> int:
+    """The batch that ``key`` has, or the next free one."""
+    return done[key].batch_id if key in done else 1 + max((c.batch_id for c in done.values()), default=-1)
 
 
 # ------------------------------------------------------------- screening
@@ -127,37 +147,28 @@ def screen(
     lines = ingest_archive(spark, t, ws, cfg)
     seed_history(spark, lines, ws)
     delivery_key = inbox_key(t.bom_files)
-    committed = committed_batches(spark, ws)
-    batch = committed.get(delivery_key, _next_batch(committed))
+    batch = _batch_of(delivery_key, commits(spark, ws))
     incoming = lines.filter(F.col("source_type") == INCOMING)
-    facts = _facts(history_before(spark, ws, batch).unionByName(incoming))
     watch_ids = t.watch_list()
-    write_reports(
-        {
-            "historical_report": reports.historical_report(facts, watch_ids, cfg),
-            "incoming_report": reports.incoming_report(facts, watch_ids, cfg),
-            "merged_report": reports.merged_report(facts, watch_ids, cfg),
-            "pair_metrics": facts.metrics,
-            "total_count_report": reports.total_count_report(facts, watch_ids, cfg),
-        },
-        ws,
-    )
-    append_batch(classify.novel_line_rows(facts.lines), ws, batch)
-    commit_batch(spark, ws, delivery_key, batch)
+    with temporary_stages(spark):
+        facts = _facts(known_lines(spark, ws, below=batch).unionByName(incoming))
+        write_reports(
+            {
+                "historical_report": reports.historical_report(facts, watch_ids, cfg),
+                "incoming_report": reports.incoming_report(facts, watch_ids, cfg),
+                "merged_report": reports.merged_report(facts, watch_ids, cfg),
+                "pair_metrics": facts.metrics,
+                "total_count_report": reports.total_count_report(facts, watch_ids, cfg),
+            },
+            ws,
+        )
+        publish(spark, ws, delivery_key, batch, {"history": classify.novel_line_rows(facts.lines)})
     return read_report(spark, ws, "merged_report")
 
 
 # --------------------------------------------------------------- catalog
 
 
-def consumed_members(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """Inbox members absorbed by a committed catalog batch."""
-    ids = sorted(committed_batches(spark, ws).values())
-    return read_table(spark, ws.path("consumed"), CONSUMED_SCHEMA).filter(
-        F.col("batch_id").isin(ids) if ids else F.lit(False)
-    )
-
-
 def catalog_statistics(
     spark: SparkSession, chain: dict[str, DataFrame], watch_ids: DataFrame, rules: DataFrame
 ) -> DataFrame:
@@ -184,43 +195,39 @@ def catalog_statistics(
 def catalog(
     spark: SparkSession, t: BomTables, ws: Workspace, cfg: BomConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The catalog job. Pending inbox lines (members no committed batch
-    consumed) are catalogued against the committed history; the catalog,
-    new pairs, summary, merged lines, status rules and run statistics are
-    written; then every pending line is appended as a new batch and its
-    members are marked consumed. Returns the catalog as written."""
+    """The catalog job. Pending inbox lines (of members that no batch has
+    absorbed) are catalogued against the history; the catalog, new pairs,
+    summary, merged lines, status rules and run statistics are written; then
+    every pending line becomes part of the history, as a new batch, and its
+    members count as absorbed. Returns the catalog as written."""
     lines = ingest_archive(spark, t, ws, cfg)
     seed_history(spark, lines, ws)
-    committed = committed_batches(spark, ws)
-    batch = _next_batch(committed)
-    pending = lines.filter(F.col("source_type") == INCOMING).join(
-        consumed_members(spark, ws).select("member_id"), "member_id", "left_anti"
-    )
-    facts = _facts(committed_history(spark, ws).unionByName(pending))
+    absorbed = read_state(spark, ws, "absorbed", MEMBERS_SCHEMA).select("member_id")
+    incoming = lines.filter(F.col("source_type") == INCOMING)
     watch_ids = t.watch_list()
-    chain = mining_plans.pruning_chain(
-        facts.lines, cfg, prune.pair_status_from(facts.summary, facts.metrics, cfg)
-    )
-    rules = materialize(mining_plans.catalog_rules(chain["frequent_item_lines"], cfg))
-    pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))
-    write_reports(
-        {
-            "pair_catalog": pair_catalog,
-            "new_pairs": reports.new_pairs(pair_catalog),
-            "priority_summary": reports.priority_summary(facts.metrics),
-            "merged_lines": reports.merged_lines(facts.lines),
-            "status_rules": rules,
-            "run_statistics": catalog_statistics(spark, chain, watch_ids, rules),
-        },
-        ws,
-    )
-    pending = facts.lines.filter(F.col("source_type") == INCOMING)
-    if pending.limit(1).count() > 0:
-        append_batch(pending, ws, batch)
-        write_partition(
-            pending.select("member_id").distinct(), ws.path("consumed"), "batch_id", batch
+    with temporary_stages(spark):
+        pending = materialize(incoming.join(absorbed, "member_id", "left_anti"))
+        facts = _facts(known_lines(spark, ws).unionByName(pending))
+        chain = mining_plans.pruning_chain(
+            facts.lines, cfg, prune.pair_status_from(facts.summary, facts.metrics, cfg)
+        )
+        rules = materialize(mining_plans.catalog_rules(chain["frequent_item_lines"], cfg))
+        pair_catalog = materialize(reports.pair_catalog(facts, watch_ids, cfg))
+        write_reports(
+            {
+                "pair_catalog": pair_catalog,
+                "new_pairs": reports.new_pairs(pair_catalog),
+                "priority_summary": reports.priority_summary(facts.metrics),
+                "merged_lines": reports.merged_lines(facts.lines),
+                "status_rules": rules,
+                "run_statistics": catalog_statistics(spark, chain, watch_ids, rules),
+            },
+            ws,
         )
-        commit_batch(spark, ws, f"catalog-{batch}", batch)
+        if not pending.isEmpty():
+            batch = _batch_of("", commits(spark, ws))
+            members = pending.select("member_id").distinct()
+            publish(spark, ws, f"catalog-{batch}", batch, {"history": pending, "absorbed": members})
     return read_report(spark, ws, "pair_catalog")
 
 
@@ -245,7 +252,7 @@ def export_reports(
     """Write every report of the screening, catalog and rules jobs over
     the folder's clean lines, one folder each, replacing the previous
     export; return the row count of each as written."""
-    facts = _facts(t.clean_lines(cfg))
+    facts = _facts(t.landed_lines(cfg))
     watch_ids = t.watch_list()
     chain = mining_plans.pruning_chain(
         facts.lines, cfg, prune.pair_status_from(facts.summary, facts.metrics, cfg)

@@ -1,26 +1,32 @@
 """Where the jobs keep their state: landed lines, history batches, reports.
 
-A :class:`Workspace` is one folder on shared storage:
-
-* ``lines``, ``skipped_files``, ``dropped_lines``: the ingest outputs;
-* ``history``: BOM lines partitioned by ``batch_id``. Batch 0 is the
-  initial history; each delivery is appended as its own batch in its own
-  partition, so a retried batch replaces only itself and earlier
-  batches are never rewritten. A batch ``b`` is screened against the
-  batches below ``b`` only, so re-running it gives the same result;
-* ``reports/<name>``: one folder per report, replaced on every run;
-* ``deliveries``: the commit log, one row per absorbed delivery with its
-  batch id. A batch counts only once its log row is written, so a job that
-  dies between writing a batch and logging it simply redoes that batch;
-* ``consumed``: the inbox members a catalog run has absorbed.
+A :class:`Workspace` is one folder on shared storage. Its state tables are
+``lines``, ``skipped_files``, ``dropped_lines`` and ``members`` (what was
+ingested), ``history`` (BOM lines by ``batch_id``) and those that single jobs
+add. None of them is ever changed in place:
+
+* :func:`publish` writes its rows to new folders, ``<table>/batch_id=<b>/
+  version=<v>``, and only then adds to the commit log, which names the version.
+  All tables of one call become valid at once, with that entry;
+* readers first read the log and then exactly the versions it names. A version
+  whose job died before the log entry is never read; publishing under the same
+  key again replaces the version before, which stays on disk for readers that
+  still use it.
+
+So a job that dies at any step is simply run again, and there is no moment at
+which a table is missing, half written or doubled. One job at a time may write
+to a workspace; any number may read.
+
+Reports go to one folder each, ``reports/<name>``, replaced on every run.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,15 +46,15 @@ LINES_SCHEMA = T.StructType(
         T.StructField("description", T.StringType()),
     ]
 )
-HISTORY_SCHEMA = T.StructType(LINES_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
-CONSUMED_SCHEMA = T.StructType(
-    [T.StructField("member_id", T.LongType()), T.StructField("batch_id", T.IntegerType())]
-)
-DELIVERIES_SCHEMA = T.StructType(
+MEMBERS_SCHEMA = T.StructType([T.StructField("member_id", T.LongType())])
+PART_FIELDS = [T.StructField("batch_id", T.IntegerType()), T.StructField("version", T.StringType())]
+COMMITS_SCHEMA = T.StructType(
     [
-        T.StructField("delivery_key", T.StringType()),
-        T.StructField("n_lines", T.LongType()),
+        T.StructField("commit_no", T.LongType()),
+        T.StructField("key", T.StringType()),
         T.StructField("batch_id", T.IntegerType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("based_on", T.LongType()),
     ]
 )
 
@@ -78,6 +84,18 @@ class Workspace:
         return f"{self.root}/reports/{name}"
 
 
+@dataclass(frozen=True)
+class Commit:
+    """A row of the commit log; ``based_on`` is the commit whose state the
+    published rows were made from, where that matters."""
+
+    commit_no: int
+    key: str
+    batch_id: int
+    version: str
+    based_on: int | None = None
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -88,72 +106,82 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    """Write ``df`` as the one partition ``column=value`` of the table at
-    ``path``, replacing what that partition held even if ``df`` has no rows."""
-    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
-
-
-def append_batch(lines: DataFrame, ws: Workspace, batch_id: int) -> None:
-    """Write ``lines`` as history batch ``batch_id``, replacing only that
-    batch if it exists."""
-    write_partition(
-        lines.select(*LINES_SCHEMA.fieldNames()), ws.path("history"), "batch_id", batch_id
-    )
-
-
-def read_history(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The whole history table, every batch, committed or not."""
-    return read_table(spark, ws.path("history"), HISTORY_SCHEMA)
-
-
-def read_deliveries(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The commit log: one row per committed batch."""
-    return read_table(spark, ws.path("deliveries"), DELIVERIES_SCHEMA)
-
-
-def committed_batches(spark: SparkSession, ws: Workspace) -> dict[str, int]:
-    """delivery_key -> batch_id of every committed batch. The log holds one
-    row per delivery (a few per year), so it is read on the driver."""
-    return {r["delivery_key"]: r["batch_id"] for r in read_deliveries(spark, ws).collect()}
-
-
-def commit_batch(spark: SparkSession, ws: Workspace, delivery_key: str, batch_id: int) -> None:
-    """Log batch ``batch_id`` as committed for ``delivery_key``, with the
-    line count read back from the written batch."""
-    n_lines = read_history(spark, ws).filter(F.col("batch_id") == batch_id).count()
-    row = spark.createDataFrame([(delivery_key, n_lines, batch_id)], DELIVERIES_SCHEMA)
-    write_partition(row, ws.path("deliveries"), "batch_id", batch_id)
-
-
-def committed_history(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """History lines of committed batches only, as Historical lines."""
-    ids = sorted(set(committed_batches(spark, ws).values()))
+def commits(spark: SparkSession, ws: Workspace) -> dict[str, Commit]:
+    """The valid commit of every key. The log has one row per published batch
+    (a few per delivery), so it is read on the driver."""
+    rows = read_table(spark, ws.path("commits"), COMMITS_SCHEMA).collect()
+    latest = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.commit_no)
+    return {c.key: c for c in latest}
+
+
+def publish(
+    spark: SparkSession, ws: Workspace, key: str, batch_id: int, tables: dict[str, DataFrame]
+) -> None:
+    """Write the rows of ``tables`` (table name -> rows) as a new version of
+    batch ``batch_id`` and make them valid together, in place of what ``key``
+    had published before."""
+    batch = F.lit(batch_id).alias("batch_id")
+    draft = Draft(spark, ws)
+    for name, df in tables.items():
+        draft.write(name, df.drop("batch_id").select("*", batch))
+    draft.publish({key: batch_id})
+
+
+class Draft:
+    """A version in the making, for one batch or several at once."""
+
+    def __init__(self, spark: SparkSession, ws: Workspace) -> None:
+        self._spark, self._ws = spark, ws
+        self._version = f"v{uuid.uuid4().hex}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows with their ``batch_id`` and return them as written."""
+        rows = df.withColumn("version", F.lit(self._version))
+        rows.write.mode("append").partitionBy("batch_id", "version").parquet(self._ws.path(name))
+        schema = T.StructType([f for f in df.schema if f.name != "batch_id"] + PART_FIELDS)
+        written = read_table(self._spark, self._ws.path(name), schema)
+        return written.where(F.col("version") == self._version).drop("version")
+
+    def publish(self, keys: dict[str, int], based_on: dict[str, int] | None = None) -> None:
+        """Make everything written valid, under ``keys`` (key -> batch id)."""
+        last = max((c.commit_no for c in commits(self._spark, self._ws).values()), default=0)
+        rows = [
+            (last + i, key, batch_id, self._version, (based_on or {}).get(key))
+            for i, (key, batch_id) in enumerate(keys.items(), 1)
+        ]
+        # A single file, which appears in the log whole or not at all.
+        log = self._spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1)
+        log.write.mode("append").parquet(self._ws.path("commits"))
+
+
+def read_state(
+    spark: SparkSession, ws: Workspace, name: str, schema: T.StructType, below: int | None = None
+) -> DataFrame:
+    """The valid rows of state table ``name`` with their ``batch_id``; with
+    ``below``, of lower batches only. Other folders are pruned at the scan."""
+    valid: dict[str, set[int]] = {}
+    for c in commits(spark, ws).values():
+        if below is None or c.batch_id < below:
+            valid.setdefault(c.version, set()).add(c.batch_id)
+    named = [(F.col("version") == v) & F.col("batch_id").isin(b) for v, b in valid.items()]
+    rows = read_table(spark, ws.path(name), T.StructType([*schema.fields, *PART_FIELDS]))
+    return rows.where(reduce(Column.__or__, named, F.lit(False))).drop("version")
+
+
+def read_history(spark: SparkSession, ws: Workspace, below: int | None = None) -> DataFrame:
+    """The valid history lines with their ``batch_id``."""
+    return read_state(spark, ws, "history", LINES_SCHEMA, below)
+
+
+def known_lines(spark: SparkSession, ws: Workspace, below: int | None = None) -> DataFrame:
+    """The history as seen by a delivery: its lines count as Historical."""
     return (
-        read_history(spark, ws)
-        .filter(F.col("batch_id").isin(ids) if ids else F.lit(False))
+        read_history(spark, ws, below)
         .withColumn("source_type", F.lit(HISTORICAL))
         .select(*LINES_SCHEMA.fieldNames())
     )
 
 
-def history_before(spark: SparkSession, ws: Workspace, batch_id: int) -> DataFrame:
-    """Committed history lines of the batches below ``batch_id``, as
-    Historical lines; the partition filter prunes the other batches at the
-    scan."""
-    ids = sorted(b for b in committed_batches(spark, ws).values() if b < batch_id)
-    return (
-        read_history(spark, ws)
-        .filter(F.col("batch_id").isin(ids) if ids else F.lit(False))
-        .withColumn("source_type", F.lit(HISTORICAL))
-        .select(*LINES_SCHEMA.fieldNames())
-    )
-
-
-def batch_ids(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return read_history(spark, ws).select("batch_id").distinct()
-
-
 def write_reports(reports: dict[str, DataFrame], ws: Workspace) -> None:
     """Write each report to its own folder, replacing the previous run's."""
     for name, df in reports.items():

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Stage copies made inside the innermost ``temporary_stages`` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for lineage cuts."""
@@ -30,6 +36,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/bomlens-stages/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     # The schema is known; reading with it skips inferring it from footers.
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the stage copies made inside the block when it ends. For jobs
+    whose results are written elsewhere: a DataFrame that still reads a stage
+    copy must not leave the block."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            fs.delete(hpath, True)

@@ -5,21 +5,20 @@ Streaming query reads them with the table's declared schema and hands each
 micro-batch to :func:`process_deliveries`. The sheet rows stay a static
 table, joined once to the members of a micro-batch.
 
-For every delivery ``d`` in a micro-batch, in ascending order:
+The deliveries of a micro-batch are worked on together, in two steps:
 
-1. its clean lines are written as history batch ``d``, which replaces only
-   that batch;
-2. unless it is the initial history (``delivery_no`` 0), it is screened
-   against the committed history batches below ``d`` and its incoming
-   report is written to the ``delivery_no=d`` partition of the report
-   folder (again replacing only that partition);
-3. the batch is logged as committed; until then no reader sees it.
+1. the clean lines of each delivery are published as its own history batch;
+2. each delivery is screened against the ones before it: its incoming report
+   is published together with what the delivery adds to the file counts
+   (:mod:`bomlens.operators.upkeep`). The counts of earlier deliveries are read
+   for that, their lines are not.
 
 The stream's checkpoint hands every arrival file to exactly one committed
-micro-batch, and the commit log makes each delivery's work idempotent: a
-micro-batch retried after a failure writes the same rows again, and members
-offered a second time change nothing. Members that arrive late, even after
-later deliveries, are added to their own batch.
+micro-batch, and each step is either published whole or done again: members
+offered a second time change nothing. A delivery, or a part of it, may arrive
+after later ones. Each screening names the state of the history it was made
+from, so those that have become stale are found and made again, also after a
+job died in between. The initial history (``delivery_no`` 0) gets no report.
 """
 
 from __future__ import annotations
@@ -28,67 +27,107 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bomlens.config import DEFAULT_CONFIG, BomConfig
-from bomlens.operators import ingest, reports
+from bomlens.operators import ingest
+from bomlens.operators.classify import three_way_status, with_critical_flag
+from bomlens.operators.metrics import PAIR
+from bomlens.operators.upkeep import (
+    INCIDENCE,
+    count_changes,
+    first_incidences,
+    metrics_at_each_batch,
+)
 from bomlens.plans.store import (
     LINES_SCHEMA,
+    Draft,
     Workspace,
-    append_batch,
-    commit_batch,
-    history_before,
-    path_exists,
-    read_deliveries,
+    commits,
     read_history,
-    write_partition,
+    read_state,
 )
 from bomlens.sources.tables import BOM_FILES_SCHEMA
-from bomlens.staging import materialize
-
-REPORT_COLUMNS = [
-    "delivery_no",
-    "component",
-    "material",
-    "is_new",
-    "file_occurrence",
-    "component_total",
-    "support",
-    "confidence",
-    "status",
-    "critical_flag",
-]
+from bomlens.staging import materialize, temporary_stages
+
+PAIR_SCHEMA = T.StructType().add("component", "string").add("material", "string")
+INCIDENCES_SCHEMA = T.StructType([*PAIR_SCHEMA.fields]).add("source_file", "string")
+CHANGES_SCHEMA = (
+    T.StructType([*PAIR_SCHEMA.fields])
+    .add("pair_files", "long")
+    .add("component_files", "long")
+    .add("files", "long")
+)
 REPORT_SCHEMA = (
-    "component string, material string, is_new boolean, file_occurrence bigint, "
-    "component_total bigint, support double, confidence double, status string, "
-    "critical_flag string, delivery_no int"
+    T.StructType()
+    .add("delivery_no", "integer")
+    .add("component", "string")
+    .add("material", "string")
+    .add("is_new", "boolean")
+    .add("file_occurrence", "long")
+    .add("component_total", "long")
+    .add("support", "double")
+    .add("confidence", "double")
+    .add("status", "string")
+    .add("critical_flag", "string")
 )
-REPORT_FOLDER = "delivery_reports"
 
 
 def delivery_key(delivery_no: int) -> str:
     return f"delivery-{delivery_no}"
 
 
-def report_delivery(
-    spark: SparkSession, watch_ids: DataFrame, ws: Workspace, delivery_no: int, cfg: BomConfig
+def screening_key(delivery_no: int) -> str:
+    return f"screening-{delivery_no}"
+
+
+def screen_deliveries(
+    spark: SparkSession,
+    watch_ids: DataFrame,
+    ws: Workspace,
+    stale: dict[int, int],
+    cfg: BomConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Screen a delivery's history batch against the batches before it. The
-    initial history is not screened."""
-    if delivery_no == 0:
-        return
-    incoming = (
-        read_history(spark, ws)
-        .filter(F.col("batch_id") == delivery_no)
-        .select(*LINES_SCHEMA.fieldNames())
+    """Screen the history batches that ``stale`` names, each against those
+    before it. They are the last ones there are; the values are the commits
+    that the result rests on."""
+    first_no = min(stale)
+    own = read_history(spark, ws).where(F.col("batch_id") >= first_no).select("batch_id", *INCIDENCE)
+    earlier = read_state(spark, ws, "pair_files", INCIDENCES_SCHEMA, below=first_no)
+    draft = Draft(spark, ws)
+    first = draft.write("pair_files", first_incidences(own, earlier))
+    changes = draft.write("pair_changes", count_changes(first))
+    before = read_state(spark, ws, "pair_changes", CHANGES_SCHEMA, below=first_no)
+    asked = own.where("batch_id > 0").select("batch_id", *PAIR).distinct()
+    report = metrics_at_each_batch(before.unionByName(changes), asked)
+    status = three_way_status(F.col("is_new"), F.col("support"), cfg.rarity_threshold)
+    report = with_critical_flag(report, watch_ids, cfg).select(
+        "*", status.alias("status"), F.col("batch_id").alias("delivery_no")
     )
-    lines = history_before(spark, ws, delivery_no).unionByName(incoming)
-    report = (
-        reports.incoming_report(lines, watch_ids, cfg)
-        .withColumn("delivery_no", F.lit(delivery_no).cast("int"))
-        .select(*REPORT_COLUMNS)
+    draft.write("delivery_reports", report.select("batch_id", *REPORT_SCHEMA.fieldNames()))
+    draft.publish(
+        {screening_key(d): d for d in stale}, {screening_key(d): commit for d, commit in stale.items()}
     )
-    write_partition(report, ws.report_path(REPORT_FOLDER), "delivery_no", delivery_no)
+
+
+def absorb_lines(spark: SparkSession, ws: Workspace, lines: DataFrame) -> None:
+    """Make ``lines`` part of the history, each delivery as its own batch, but
+    for those of members that the history has already."""
+    done = commits(spark, ws)
+    lines = lines.select(F.col("delivery_no").alias("batch_id"), *LINES_SCHEMA.fieldNames())
+    if done:
+        held = read_history(spark, ws)
+        lines = materialize(lines.join(held.select("member_id").distinct(), "member_id", "left_anti"))
+    # One row per delivery of the micro-batch: a handful of numbers.
+    numbers = {r["batch_id"] for r in lines.select("batch_id").distinct().collect()}
+    begun = [d for d in numbers if delivery_key(d) in done]
+    if begun:
+        lines = lines.unionByName(held.where(F.col("batch_id").isin(begun)))
+    if numbers:
+        draft = Draft(spark, ws)
+        draft.write("history", lines)
+        draft.publish({delivery_key(d): d for d in numbers})
 
 
 def process_deliveries(
@@ -97,43 +136,28 @@ def process_deliveries(
     watch_ids: DataFrame,
     ws: Workspace,
     cfg: BomConfig = DEFAULT_CONFIG,
-    before_commit: Callable[[int], None] | None = None,
+    before_report: Callable[[int], None] | None = None,
 ) -> None:
-    """The body of one micro-batch: every delivery it holds, in order.
+    """The body of one micro-batch: every delivery it holds.
 
-    The sheet rows of all its members are joined and normalised once. A
-    delivery may arrive in several files and micro-batches: lines of members
-    that its history batch lacks are added to the batch, and the delivery and
-    those after it are screened again, so the result is that of one complete
-    arrival. Members already absorbed (a replay) change nothing.
-
-    A batch is written first and then logged with its line count. If the two
-    differ, an attempt died in between, and the delivery is done again.
+    The sheet rows of all its members are joined and normalised once.
+    ``before_report`` is called with each delivery whose report is due, after
+    its lines are in the history.
     """
     spark = members.sparkSession
-    lines = materialize(ingest.clean_lines(members, bom_lines, cfg))
-    # One row per delivery of the micro-batch: a handful of numbers.
-    numbers = sorted(r["delivery_no"] for r in members.select("delivery_no").distinct().collect())
-    for d in numbers:
-        own = lines.filter(F.col("delivery_no") == d)
-        logged = {
-            r["delivery_key"]: (r["batch_id"], r["n_lines"])
-            for r in read_deliveries(spark, ws).collect()
-        }
-        if delivery_key(d) in logged:
-            held = read_history(spark, ws).filter(F.col("batch_id") == d).drop("batch_id")
-            late = own.join(held.select("member_id").distinct(), "member_id", "left_anti")
-            late = late.select(*LINES_SCHEMA.fieldNames())
-            if late.isEmpty() and held.count() == logged[delivery_key(d)][1]:
-                continue
-            own = materialize(held.select(*LINES_SCHEMA.fieldNames()).unionByName(late))
-        append_batch(own, ws, d)
-        report_delivery(spark, watch_ids, ws, d, cfg)
-        for later in sorted(b for b, _ in logged.values() if b > d):
-            report_delivery(spark, watch_ids, ws, later, cfg)
-        if before_commit is not None:
-            before_commit(d)
-        commit_batch(spark, ws, delivery_key(d), d)
+    with temporary_stages(spark):
+        absorb_lines(spark, ws, materialize(ingest.clean_lines(members, bom_lines, cfg)))
+        done = commits(spark, ws)
+        stale, newest = {}, 0
+        for d in sorted(c.batch_id for key, c in done.items() if key == delivery_key(c.batch_id)):
+            newest = max(newest, done[delivery_key(d)].commit_no)
+            if screening_key(d) not in done or done[screening_key(d)].based_on != newest:
+                stale[d] = newest
+        for d in stale:
+            if before_report is not None:
+                before_report(d)
+        if stale:
+            screen_deliveries(spark, watch_ids, ws, stale, cfg)
 
 
 def start_delivery_stream(
@@ -143,7 +167,7 @@ def start_delivery_stream(
     watch_ids: DataFrame,
     ws: Workspace,
     cfg: BomConfig = DEFAULT_CONFIG,
-    before_commit: Callable[[int], None] | None = None,
+    before_report: Callable[[int], None] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -161,7 +185,7 @@ def start_delivery_stream(
         reader.parquet(arrivals_dir)
         .writeStream.foreachBatch(
             lambda batch, _epoch: process_deliveries(
-                batch, bom_lines, watch_ids, ws, cfg, before_commit
+                batch, bom_lines, watch_ids, ws, cfg, before_report
             )
         )
         .option("checkpointLocation", ws.path("stream_checkpoint"))
@@ -175,17 +199,9 @@ def start_delivery_stream(
 
 def delivery_reports(spark: SparkSession, ws: Workspace) -> DataFrame:
     """The incoming report of every screened delivery."""
-    path = ws.report_path(REPORT_FOLDER)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
+    return read_state(spark, ws, "delivery_reports", REPORT_SCHEMA).select(*REPORT_SCHEMA.fieldNames())
 
 
 def history_batches(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Line count of each history batch."""
-    return (
-        read_history(spark, ws)
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-        .select(F.col("batch_id").cast("int"), "n_lines")
-    )
+    return read_history(spark, ws).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -7,17 +7,19 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bomlens.plans import jobs
+from bomlens.plans import jobs, store
 from bomlens.plans.common import BomTables
 from bomlens.plans.jobs_sql import ABSORB_FILES_SQL, ABSORB_NOVEL_PAIRS_SQL, EXPORTED_REPORTS_SQL
 from bomlens.plans.store import (
     Workspace,
-    append_batch,
-    commit_batch,
-    committed_history,
+    commits,
+    known_lines,
+    path_exists,
+    publish,
     read_history,
     read_report,
 )
+from bomlens.staging import materialize, temporary_stages
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -58,27 +60,64 @@ def test_catalog_consumes_the_inbox(spark, folder):
     assert len(stats) == 11 and stats["clean_lines"] == n_history
 
 
-def test_uncommitted_batch_is_invisible_and_redone(spark):
+def test_unpublished_batch_is_invisible_and_redone(spark, monkeypatch):
     ws = Workspace.fresh(spark, "test-batches")
-    schema = (
-        "member_id bigint, row_no int, delivery_no int, member_seq bigint, source_type string, "
-        "source_file string, component string, material string, description string"
-    )
     # The lines below are made up for the test.
     line = (1, 1, 0, 1, "Historical", "a.xlsx", "KM1", "M1", "")
-    append_batch(spark.createDataFrame([line], schema), ws, 0)
-    commit_batch(spark, ws, "history", 0)
-    # A batch written by a job that died before logging it.
     late = (2, 1, 1, 2, "To_be_Added", "b.xlsx", "KM2", "M2", "")
-    append_batch(spark.createDataFrame([late, late], schema), ws, 1)
-    assert committed_history(spark, ws).count() == 1
-    # The retry rewrites batch 1 alone and commits it.
-    append_batch(spark.createDataFrame([late], schema), ws, 1)
-    commit_batch(spark, ws, "delivery", 1)
-    assert committed_history(spark, ws).count() == 2
+    rows = lambda *lines: {"history": spark.createDataFrame(lines, store.LINES_SCHEMA)}
+    publish(spark, ws, "history", 0, rows(line))
+    # A job that dies after writing its lines, before they are logged.
+    with monkeypatch.context() as m:
+        m.setattr(store, "commits", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish(spark, ws, "delivery", 1, rows(late, late))
+    assert known_lines(spark, ws).count() == 1
+    publish(spark, ws, "delivery", 1, rows(late))
+    assert known_lines(spark, ws).count() == 2
+    assert known_lines(spark, ws, below=1).count() == 1
     assert read_history(spark, ws).filter("batch_id = 0").count() == 1
 
 
+def test_readers_keep_a_replaced_batch(spark):
+    ws = Workspace.fresh(spark, "test-readers")
+    # The lines below are made up for the test.
+    line = (1, 1, 0, 1, "Historical", "a.xlsx", "KM1", "M1", "")
+    rows = lambda *lines: {"history": spark.createDataFrame(lines, store.LINES_SCHEMA)}
+    publish(spark, ws, "delivery", 1, rows(line))
+    reader = read_history(spark, ws)
+    publish(spark, ws, "delivery", 1, rows(line, line))
+    assert (reader.count(), read_history(spark, ws).count()) == (1, 2)
+    publish(spark, ws, "delivery", 1, rows())
+    assert read_history(spark, ws).isEmpty() and reader.count() == 1
+
+
+def test_known_members_are_not_read_again(spark, folder):
+    """In the second run the rows of known members are made unusable."""
+    t = BomTables.load(spark, folder)
+    ws = Workspace.fresh(spark, "test-ledger")
+    early = t.bom_files.filter("delivery_no < 7")
+    jobs.ingest_archive(spark, BomTables(early, t.bom_lines, t.watch_items), ws)
+    known = early.select("member_id")
+    others = t.bom_lines.join(known, "member_id", "left_anti")
+    lines = jobs.ingest_archive(spark, BomTables(t.bom_files, others, t.watch_items), ws)
+    assert _rows(lines) == _rows(t.clean_lines())
+    n_commits = len(commits(spark, ws))
+    again = jobs.ingest_archive(spark, BomTables(t.bom_files, others.limit(0), t.watch_items), ws)
+    assert again.count() == lines.count() and len(commits(spark, ws)) == n_commits
+
+
+def test_a_job_deletes_its_stage_copies(spark, folder, tmp_path):
+    mine = tmp_path / "mine"
+    with temporary_stages(spark):
+        kept = materialize(spark.range(3))
+        kept.write.parquet(str(mine))
+        (path,) = {f.rsplit("/", 1)[0] for f in kept.inputFiles()}
+        assert path_exists(spark, path)
+    assert not path_exists(spark, path)
+    assert spark.read.parquet(str(mine)).count() == 3
+
+
 def test_export_replaces_the_previous_run(spark, folder):
     t = BomTables.load(spark, folder)
     ws = Workspace.fresh(spark, "test-export")
@@ -107,17 +146,3 @@ def test_each_screened_inbox_keeps_its_own_batch(spark, folder):
     assert both[0] == first[0] and both[1] == first[1] and first[1] and both[2]
     jobs.screen(spark, inbox(*range(2, 13)), ws)
     assert batches() == both
-
-
-def test_rewriting_a_batch_without_rows_empties_it(spark):
-    ws = Workspace.fresh(spark, "test-empty")
-    schema = (
-        "member_id bigint, row_no int, delivery_no int, member_seq bigint, source_type string, "
-        "source_file string, component string, material string, description string"
-    )
-    # The line below is made up for the test.
-    line = (1, 1, 0, 1, "Historical", "a.xlsx", "KM1", "M1", "")
-    append_batch(spark.createDataFrame([line], schema), ws, 0)
-    append_batch(spark.createDataFrame([line], schema), ws, 1)
-    append_batch(spark.createDataFrame([], schema), ws, 1)
-    assert [r["batch_id"] for r in read_history(spark, ws).collect()] == [0]

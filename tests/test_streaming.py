@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from bomlens.plans import store
 from bomlens.plans.store import Workspace
 from bomlens.sources.tables import BOM_FILES_SCHEMA, BOM_LINES_SCHEMA
 from bomlens.streaming.deliveries import delivery_reports, history_batches, start_delivery_stream
@@ -97,8 +99,8 @@ def _stage(members, arrivals, deliveries):
         members.filter(F.col("delivery_no") == d).coalesce(1).write.mode("append").parquet(arrivals)
 
 
-def _run(spark, ws, lines, watch, arrivals, before_commit=None):
-    start_delivery_stream(spark, arrivals, lines, watch, ws, before_commit=before_commit).awaitTermination()
+def _run(spark, ws, lines, watch, arrivals, before_report=None):
+    start_delivery_stream(spark, arrivals, lines, watch, ws, before_report=before_report).awaitTermination()
 
 
 def _report_rows(spark, ws):
@@ -116,10 +118,10 @@ def test_stream_matches_brute_force_and_survives_a_failure(spark):
     def fail_once(d):
         if d == 3 and not fired:
             fired.append(d)
-            raise RuntimeError("stopped before commit")
+            raise RuntimeError("stopped before the report")
 
     try:
-        _run(spark, ws, lines, watch, arrivals, before_commit=fail_once)
+        _run(spark, ws, lines, watch, arrivals, before_report=fail_once)
     except StreamingQueryException:
         pass
     assert fired == [3]
@@ -160,3 +162,48 @@ def test_members_arriving_apart_give_the_same_as_together(spark):
     assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
     batches = {r["batch_id"]: r["n_lines"] for r in history_batches(spark, ws).collect()}
     assert batches == dict(Counter(x[0] for x in _clean()))
+
+
+def test_a_whole_delivery_arriving_last_renews_the_later_reports(spark):
+    ws = Workspace.fresh(spark, "test-last")
+    members, lines, watch, arrivals = _inputs(spark, ws)
+    for d in (0, 2, 3, 1):
+        _stage(members, arrivals, [d])
+        _run(spark, ws, lines, watch, arrivals)
+    assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4, 5])
+def test_a_kill_at_any_step_loses_nothing(spark, monkeypatch, step):
+    """Delivery 1 comes after the others, and the job dies after it has written
+    the rows of its n-th batch but before they are logged."""
+    ws = Workspace.fresh(spark, "test-kill")
+    members, lines, watch, arrivals = _inputs(spark, ws)
+    _stage(members, arrivals, [0, 2, 3])
+    # A part of delivery 1 is there before, so its batch has to be replaced.
+    members.filter("member_id = 4").coalesce(1).write.mode("append").parquet(arrivals)
+    _run(spark, ws, lines, watch, arrivals)
+    before = _report_rows(spark, ws)
+    _stage(members, arrivals, [1])
+    calls = []
+    commits = store.commits
+
+    def dying(*args):
+        calls.append(args)
+        if len(calls) == step:
+            raise RuntimeError("killed")
+        return commits(*args)
+
+    # Publishing reads the log between writing the rows and adding its own row.
+    monkeypatch.setattr(store, "commits", dying)
+    try:
+        _run(spark, ws, lines, watch, arrivals)
+    except StreamingQueryException:
+        pass
+    monkeypatch.setattr(store, "commits", commits)
+    assert len(calls) >= step
+    assert {r[0] for r in _report_rows(spark, ws)} >= {r[0] for r in before}
+    _run(spark, ws, lines, watch, arrivals)
+    assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
+    batches = {r["batch_id"]: r["n_lines"] for r in history_batches(spark, ws).collect()}
+    assert batches == dict(Counter(x[0] for x in _clean()))
