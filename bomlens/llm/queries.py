@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bomlens.llm import (
+    collocations,
     cotraining,
     decontaminate,
     licenses,
@@ -80,3 +81,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as a chat example from each participant's side."""
     return perspectives.rotated_dialogues(table(spark, tables_dir, "conversations"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
