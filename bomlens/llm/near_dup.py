@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.components import connected_components
+from bomlens.llm.components import connected_components, least_label
 from bomlens.llm.frames import small_batches
 from bomlens.llm.words import SPACED, hash_words, mix, shingles, text_slices
 from bomlens.staging import materialize
@@ -121,20 +121,6 @@ def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _least_label(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` rows the first row it reaches over the links a-b."""
-    labels = np.arange(n)
-    while True:
-        least = np.minimum(labels[a], labels[b])
-        after = labels.copy()
-        np.minimum.at(after, a, least)
-        np.minimum.at(after, b, least)
-        after = after[after]
-        if np.array_equal(after, labels):
-            return labels
-        labels = after
-
-
 def candidate_agreement(threshold_percent: int) -> float:
     """Signature agreement that makes a candidate: five standard errors below
     the threshold, in whole percent."""
@@ -160,7 +146,7 @@ def _compare_leaves(batches: Iterable[pa.RecordBatch], agreement: float) -> Iter
                 part = part[same >= agreement * N_HASHES]
                 found.append((part, part + step))
         a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-        labels = _least_label(a, b, len(ids))
+        labels = least_label(a, b, len(ids))
         moved = np.flatnonzero(labels != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[moved]), pa.array(ids[labels[moved]])], ["a", "b"]
@@ -268,7 +254,7 @@ def _confirm(batches: Iterable[pa.RecordBatch], threshold_percent: int) -> Itera
                 s for b in table.slice(begin, end - begin).to_batches() for s in text_sets(b)
             ]
             a, b = np.nonzero(np.triu(similar([sets[i] for i in order], threshold_percent), 1))
-            labels = _least_label(a, b, len(own))
+            labels = least_label(a, b, len(own))
             found_a.append(own[order])
             found_b.append(own[order][labels])
         yield pa.RecordBatch.from_arrays(
@@ -296,26 +282,24 @@ def _blocks(members: DataFrame, n: str) -> F.Column:
 def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """(node, component) within groups too large for one task.
 
-    First the most central members (those that agree best with the group's
-    most frequent minwise values) are compared with every block: near copies
+    First the most central members (those whose minwise values agree best, bit
+    by bit, with those of most members) are compared with every block: near copies
     of one text meet there. Members that this leaves outside the group's
     largest component are then compared with all blocks. Pairs inside one
     component need no comparison, so no link that matters is left out.
     """
     members = materialize(members.join(sets.select("doc_id", "signature"), "doc_id"))
-    values = members.select("group", "doc_id", F.posexplode("signature").alias("k", "v"))
-    usual = (
-        values.groupBy("group", "k", "v")
-        .agg(F.count("*").alias("c"))
-        .groupBy("group", "k")
-        .agg(F.max(F.struct("c", "v"))["v"].alias("v"))
-        .groupBy("group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("usual"))
+    # The last bit of each minwise value, and what most members have there.
+    bit = lambda k: F.element_at("signature", k + 1).bitwiseAND(F.lit(1))
+    ones = members.groupBy("group").agg(
+        F.count(F.lit(1)).alias("m"), *[F.sum(bit(k)).alias(f"b{k}") for k in range(N_HASHES)]
+    )
+    usual = ones.select(
+        "group", F.array(*[(2 * F.col(f"b{k}") > F.col("m")).cast("int") for k in range(N_HASHES)]).alias("usual")
     )
     agreeing = F.size(
         F.filter(
-            F.sequence(F.lit(0), F.lit(N_HASHES - 1)),
-            lambda k: F.element_at("usual", k) == F.element_at("signature", k + 1),
+            F.zip_with("signature", "usual", lambda v, u: v.bitwiseAND(F.lit(1)) == u), lambda same: same
         )
     )
     # The fraction breaks ties, so that the cut below keeps to its size.
