@@ -3,14 +3,17 @@
 A Lempel-Ziv compressor cuts a text into phrases, each the longest one met
 before plus one byte. Texts that share passages share phrases, so the share of
 common phrases tells how well one text would help to compress the other,
-without looking for common words or lines. The fingerprint keeps of the phrase
-set, for each of N_HASHES hash functions, one byte of the smallest hash; two
-fingerprints agree in about as many places as the sets overlap.
+without looking for common words or lines.
+
+The fingerprint samples the phrase set by minimum hashes. The hashes lie on a
+ring, and each of N_POINTS fixed points keeps one byte of the first hash it
+meets going up: the smallest, counted from that point. Two sets keep the same
+one as often as they overlap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,57 +22,88 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.llm.frames import small_batches
-from bomlens.llm.words import mix
+from bomlens.llm.words import byte_range_hashes
 
-N_HASHES = 128
+N_POINTS = 128
 
-_SALTS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64))
-_FACTORS = mix(np.arange(2001, 2001 + N_HASHES, dtype=np.uint64)) | np.uint64(1)
-_STEP = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+_POINTS = np.arange(N_POINTS, dtype=np.uint64) * np.uint64(2**64 // N_POINTS)
 
 
-def phrase_hashes(data: bytes) -> list[int]:
-    """A hash of each phrase that the parse of ``data`` finds, in order. A
-    phrase's hash follows from that of the phrase it extends."""
-    known: dict[int, int] = {}
-    hashes = [1]
-    at = 0
-    for byte in data:
-        step = at << 8 | byte
-        longer = known.get(step)
-        if longer is None:
-            known[step] = len(hashes)
-            hashes.append((hashes[at] * _STEP + byte + 1) & _MASK)
-            at = 0
+def _parse(data: bytes, begin: int, known: dict[int, int], at: int) -> tuple[list[int], int, list[int]]:
+    """Go on with a parse from byte ``begin``, ``at`` a phrase begun before.
+
+    ``known`` has the number of each phrase by the number of the one it extends
+    plus its last byte; numbers are multiples of 256. Returns the ends of the
+    phrases found, the phrase begun last, and the keys added to ``known``."""
+    ends, added = [], []
+    new = len(known) << 8
+    for end, byte in enumerate(data[begin:], begin + 1):
+        step = at + byte
+        if step in known:
+            at = known[step]
         else:
-            at = longer
-    return hashes[1:]
+            new += 256
+            known[step] = new
+            added.append(step)
+            ends.append(end)
+            at = 0
+    return ends, at, added
 
 
-def fingerprint(text: str | None) -> str:
-    """The fingerprint of a whole text in hex; "" for a null or empty one."""
-    hashes = mix(np.array(phrase_hashes((text or "").encode()), np.uint64))
-    if not len(hashes):
-        return ""
-    least = np.full(N_HASHES, np.iinfo(np.uint64).max)
-    for i in range(0, len(hashes), 4096):
-        np.minimum(least, ((hashes[i : i + 4096, None] ^ _SALTS) * _FACTORS).min(axis=0), out=least)
-    return (mix(least) & np.uint64(255)).astype(np.uint8).tobytes().hex()
+def _common_start(a: bytes, b: bytes) -> int:
+    """How many bytes ``a`` and ``b`` have in common from the start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
-def likeness(a: Iterable[str], b: Iterable[str]) -> np.ndarray:
+def phrase_ends(text: bytes, *versions: bytes) -> list[list[int]]:
+    """Where the phrases of ``text`` end, and those of each of its ``versions``.
+    What a version has in common with the text from the start is parsed once."""
+    shared = min((_common_start(text, v) for v in versions), default=len(text))
+    known: dict[int, int] = {}
+    start, at, _ = _parse(text[:shared], 0, known, 0)
+    found = []
+    for data in (text, *versions):
+        ends, _, added = _parse(data, shared, known, at)
+        for step in added:
+            del known[step]
+        found.append(start + ends)
+    return found
+
+
+def fingerprints(text: str | None, *versions: str | None) -> list[str]:
+    """The fingerprints of a whole text and of ``versions`` of it, in hex; "" for
+    a null or empty one. They are the same one by one, but versions that begin
+    like the text are found faster together with it."""
+    texts = [(t or "").encode() for t in (text, *versions)]
+    found = []
+    for data, ends in zip(texts, phrase_ends(*texts), strict=True):
+        if not ends:
+            found.append("")
+            continue
+        hashes = np.sort(byte_range_hashes(data, np.array([0, *ends[:-1]]), np.array(ends)))
+        met = hashes[np.searchsorted(hashes, _POINTS) % len(hashes)]
+        found.append((met & np.uint64(255)).astype(np.uint8).tobytes().hex())
+    return found
+
+
+def likeness(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
     """The estimated overlap of two texts' phrases, 0 to 1, from their
     fingerprints. Two empty texts are alike, an empty one is like no other."""
-    rows = [(x, y) for x, y in zip(a, b, strict=True)]
-    out = np.array([float(x == y) for x, y in rows])
-    both = np.array([bool(x) and bool(y) for x, y in rows], bool)
+    out = np.array([float(x == y) for x, y in zip(a, b, strict=True)])
+    both = np.array([bool(x and y) for x, y in zip(a, b)], bool)
     if both.any():
         sides = [
-            np.frombuffer(bytes.fromhex("".join(r[k] for r, use in zip(rows, both) if use)), np.uint8)
-            for k in (0, 1)
+            np.frombuffer(bytes.fromhex("".join(f for f, use in zip(side, both) if use)), np.uint8)
+            for side in (a, b)
         ]
-        same = (sides[0] == sides[1]).reshape(-1, N_HASHES).mean(axis=1)
+        same = (sides[0] == sides[1]).reshape(-1, N_POINTS).mean(axis=1)
         # One byte agrees by chance in one of 256 places.
         out[both] = np.clip((same - 1 / 256) / (255 / 256), 0, 1)
     return out
@@ -77,8 +111,8 @@ def likeness(a: Iterable[str], b: Iterable[str]) -> np.ndarray:
 
 @F.pandas_udf(T.StringType())
 def phrase_fingerprint(texts: pd.Series) -> pd.Series:
-    """:func:`fingerprint` of a text column."""
-    return texts.map(fingerprint)
+    """The fingerprint of each text of a column."""
+    return texts.map(lambda text: fingerprints(text)[0])
 
 
 @F.pandas_udf(T.DoubleType())

@@ -43,6 +43,8 @@ ALPHANUMERIC = _byte_codes(
     {*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
 )
 
+_ANY_BYTE = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -59,6 +61,14 @@ def _running_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def byte_range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of ``data``; equal bytes have equal hashes."""
+    up, down = _running_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_ANY_BYTE[np.frombuffer(data, np.uint8)] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a slice of texts: text ``i`` has the words

@@ -28,16 +28,13 @@ def text_of(rng, n):
     return "".join(rng.choice(["ab", "the ", "ö", "in a ", "\n", "x", "y", "z", "qu", "\U0001f600"]) for _ in range(n))
 
 
-def test_hashes_stand_for_phrases():
+def test_versions_are_parsed_as_if_alone():
     rng = random.Random(1)
     texts = [text_of(rng, n).encode() for n in (0, 1, 2, 50, 400)] + [b"a" * 300]
-    named = {}
-    for data in texts:
-        hashes = phrase_prints.phrase_hashes(data)
-        assert len(hashes) == len(phrases(data))
-        for phrase, value in zip(phrases(data), hashes):
-            assert named.setdefault(phrase, value) == value
-    assert len(set(named.values())) == len(named)
+    for text in texts:
+        versions = [text[: rng.randint(0, len(text))] + other for other in texts]
+        for data, ends in zip([text, *versions], phrase_prints.phrase_ends(text, *versions), strict=True):
+            assert [data[i:j] for i, j in zip([0, *ends], ends)] == phrases(data)
 
 
 def test_likeness_estimates_the_overlap():
@@ -45,9 +42,9 @@ def test_likeness_estimates_the_overlap():
     for _ in range(20):
         a = text_of(rng, 600)
         b = a[: rng.randint(0, len(a))] + text_of(rng, 300)
-        near = phrase_prints.likeness(*[[phrase_prints.fingerprint(t)] for t in (a, b)])[0]
+        near = phrase_prints.likeness(*[[phrase_prints.fingerprints(t)[0]] for t in (a, b)])[0]
         assert near == pytest.approx(overlap(a, b), abs=0.2)
-    one, none = phrase_prints.fingerprint("a"), phrase_prints.fingerprint(None)
+    one, none = phrase_prints.fingerprints("a", None)
     assert phrase_prints.likeness([one, one, none], [one, none, none]).tolist() == [1, 0, 1]
 
 
@@ -56,5 +53,5 @@ def test_table_of_texts(spark):
     assert phrase_prints.document_prints(spark.createDataFrame([], schema)).isEmpty()
     rows = [("abc abc", 1), ("abc abc", 2), (None, 3), ("", 4), ("x" * 100_000, 5)]
     found = phrase_prints.document_prints(spark.createDataFrame(rows, schema)).collect()
-    assert [r["fingerprint"] for r in found] == [phrase_prints.fingerprint(t) for t, _ in rows]
+    assert [r["fingerprint"] for r in found] == [phrase_prints.fingerprints(t)[0] for t, _ in rows]
     assert found[0] == found[1] and found[2]["fingerprint"] == ""
