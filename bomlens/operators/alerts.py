@@ -1,6 +1,7 @@
-"""Buyer alerts: risky orders, material switches and shifts in rarity.
+"""Buyer alerts: risky orders, forgotten items, material switches, supply
+exposure and shifts in rarity.
 
-All three rest on distinct (pair, file) incidences, so a line repeated in a
+All rest on distinct (pair, file) incidences, so a line repeated in a
 file changes nothing, and every grouping has the full pair or file in its key.
 """
 
@@ -147,3 +148,73 @@ def rarity_changes(lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG) -> DataFra
         two_way_status(F.col("support_before"), cfg.rarity_threshold).alias("status_before"),
         two_way_status(F.col("support_after"), cfg.rarity_threshold).alias("status_after"),
     ).filter("status_before != status_after")
+
+
+def missing_companions(lean_lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Items that usually come along with what an incoming file orders, but are
+    absent from it.
+
+    ``rules`` are one-to-one rules (``mining.pair_rules``). One row per incoming
+    file and item C that it lacks although it holds the antecedent of ``n_rules``
+    rules to C; ``confidence`` is the greatest of theirs. ``other_material`` tells
+    that the file has C's component in another material.
+    """
+    orders = lean_lines.where(F.col("source_type") == INCOMING).select("source_file", *PAIR).distinct()
+    expected = (
+        orders.join(
+            rules.select(
+                F.col("antecedent_component").alias("component"),
+                F.col("antecedent_material").alias("material"),
+                *[F.col(f"consequent_{c}").alias(f"_{c}") for c in PAIR],
+                "confidence",
+            ),
+            PAIR,
+        )
+        .groupBy("source_file", *[F.col(f"_{c}").alias(c) for c in PAIR])
+        .agg(F.count(F.lit(1)).alias("n_rules"), F.max("confidence").alias("confidence"))
+    )
+    exchanged = orders.select("source_file", "component").distinct().withColumn("other_material", F.lit(True))
+    return (
+        expected.join(orders, ["source_file", *PAIR], "left_anti")
+        .join(exchanged, ["source_file", "component"], "left")
+        .select(
+            "source_file",
+            *PAIR,
+            "n_rules",
+            "confidence",
+            F.coalesce("other_material", F.lit(False)).alias("other_material"),
+        )
+    )
+
+
+def material_exposure(lines: DataFrame, watch_ids: DataFrame) -> DataFrame:
+    """What a shortage of each material would stop.
+
+    A component is bound to a material when no line has it with any other.
+    Counts per material its files and components, the bound components, the
+    critical ones of them, and the files with at least one bound component.
+    """
+    incidences = lines.select(*PAIR, "source_file").distinct()
+    pairs = incidences.select(*PAIR).distinct()
+    single = pairs.groupBy("component").agg((F.count(F.lit(1)) == 1).alias("bound"))
+    components = with_critical_flag(single, watch_ids)
+    critical = F.col("bound") & (F.col("critical_flag") == CRITICAL)
+    of_components = (
+        pairs.join(components, "component")
+        .groupBy("material")
+        .agg(
+            F.count(F.lit(1)).alias("n_components"),
+            F.count_if("bound").alias("n_bound"),
+            F.count_if(critical).alias("n_bound_critical"),
+        )
+    )
+    of_files = (
+        incidences.join(single, "component")
+        .groupBy("material", "source_file")
+        .agg(F.bool_or("bound").alias("stopped"))
+        .groupBy("material")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.count_if("stopped").alias("n_files_stopped"))
+    )
+    return of_files.join(of_components, "material").select(
+        "material", "n_files", "n_components", "n_bound", "n_bound_critical", "n_files_stopped"
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bomlens.operators.metrics_sql import round5_sql
+from bomlens.operators.metrics_sql import PAIR_FACTS_CTE, round5_sql
+from bomlens.operators.mining_sql import MINING_CTE
 from bomlens.operators.reports_sql import REPORTS_CTE
 
 ORDER_RISK_SQL = (
@@ -77,3 +78,34 @@ SELECT *,
 FROM states
 WHERE (support_before < CAST(0.035 AS DOUBLE)) != (support_after < CAST(0.035 AS DOUBLE))"""
 )
+
+MISSING_COMPANIONS_SQL = (
+    "WITH "
+    + MINING_CTE
+    + """,
+orders AS (
+  SELECT DISTINCT source_file, component, material FROM clean_lines_lean WHERE source_type = 'To_be_Added'
+)
+SELECT o.source_file, r.consequent_component AS component, r.consequent_material AS material,
+  count(*) AS n_rules, max(r.confidence) AS confidence,
+  EXISTS (SELECT 1 FROM orders x WHERE x.source_file = o.source_file
+          AND x.component = r.consequent_component) AS other_material
+FROM orders o
+JOIN h_rules r ON r.antecedent_component = o.component AND r.antecedent_material = o.material
+WHERE NOT EXISTS (SELECT 1 FROM orders x WHERE x.source_file = o.source_file
+  AND x.component = r.consequent_component AND x.material = r.consequent_material)
+GROUP BY ALL"""
+)
+
+MATERIAL_EXPOSURE_SQL = (
+    "WITH "
+    + PAIR_FACTS_CTE
+    + """,
+bound AS (SELECT component FROM clean_lines GROUP BY component HAVING count(DISTINCT material) = 1)
+SELECT material, count(DISTINCT source_file) AS n_files, count(DISTINCT component) AS n_components,
+  count(DISTINCT component) FILTER (component IN (SELECT component FROM bound)) AS n_bound,
+  count(DISTINCT component) FILTER (component IN (SELECT component FROM bound)
+    AND component IN (SELECT component FROM critical_flags WHERE critical_flag = 'Critical')) AS n_bound_critical,
+  count(DISTINCT source_file) FILTER (component IN (SELECT component FROM bound)) AS n_files_stopped
+FROM clean_lines GROUP BY material"""
+)
