@@ -28,7 +28,7 @@ LICENSES = (
     ("agpl-3.0", "affero", "agpl 3 0(?: only| or later)?", "(?:gnu )?affero general public licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
     ("agpl-3.0", "agpl|agplv|agpl3|agplv3", "agpl 3 0(?: only| or later)?", "(?:gnu )?agpl ?v?3?(?: 0)?"),
     ("apache-1.1", "apache", "apache 1 1", "apache (?:software )?licen[cs]e v(?:ersion)? ?1 1"),
-    ("apache-2.0", "apache", "apache 2 0", "apache (?:software )?(?:licen[cs]e )?(?:v(?:ersion)? ?)?2(?: 0)?(?: licen[cs]e)?"),
+    ("apache-2.0", "apache", "apache 2 0", "(?:apache (?:software )?licen[cs]e (?:v(?:ersion)? ?)?2(?: 0)?|apache (?:v(?:ersion)? ?)?2(?: 0)? licen[cs]e|apache (?:v(?:ersion)? ?)?2 0)"),
     ("apsl-2.0", "apple", "apsl 2 0", "apple public source licen[cs]e"),
     ("artistic-1.0", "artistic", "artistic 1 0(?: perl)?", "artistic licen[cs]e 1 0"),
     ("artistic-2.0", "artistic", "artistic 2 0", "artistic licen[cs]e(?: v(?:ersion)?)? ?2(?: 0)?"),
@@ -133,7 +133,7 @@ RULES = tuple(
         label,
         tuple((_first_words(spdx) if "{spdx}" in form else keywords).split("|")),
         priority,
-        f" {form.format(spdx=spdx, name=name)}(?= |$)",
+        f" {form.format(spdx=spdx, name=name)}(?![^ ])",
     )
     for label, keywords, spdx, name in LICENSES
     for priority, (form, _) in enumerate(FORMS)
@@ -228,14 +228,14 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         "words",
         F.when(
             words.rlike(HINTS),
-            F.array_distinct(F.regexp_extract_all(words, F.lit(rf" ({keywords})(?= |$)"), F.lit(1))),
+            F.array_distinct(F.regexp_extract_all(words, F.lit(rf" ({keywords})(?![^ ])"), F.lit(1))),
         )
         .otherwise(F.array().cast("array<string>"))
         .alias("keywords"),
     )
     phrases = F.concat(
         *[
-            _spans(words, F.lit(f" {phrase}(?= |$)"), F.lit(len(FORMS) - 1), F.lit(label))
+            _spans(words, F.lit(f" {phrase}(?![^ ])"), F.lit(len(FORMS) - 1), F.lit(label))
             for phrase, label in PHRASES
         ]
     )

@@ -34,6 +34,9 @@ def rotated_dialogues(turns: DataFrame) -> DataFrame:
     assistant says, the closing mark included. Parts in order give the whole
     dialogue.
 
+    Nothing said can forge a turn: marks inside a text get a second bar
+    (``<||end|>``), and a speaker's name loses brackets, bars and line breaks.
+
     Repeated rows count once. Turns with the same number are ordered by
     speaker and text, turns without a number come last. A null speaker is
     "unknown"; a null text renders as an empty one. System turns keep their
@@ -44,8 +47,10 @@ def rotated_dialogues(turns: DataFrame) -> DataFrame:
     own = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("said"),
+        F.translate(F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)), "<|>\r\n", "_____").alias(
+            "speaker"
+        ),
+        F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("<||")).alias("said"),
     )
     own = own.where("conv_id is not null").distinct()
     order = [F.col("conv_id").asc(), F.col("turn").asc_nulls_last(), F.col("speaker").asc(), F.col("said").asc()]

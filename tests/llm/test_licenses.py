@@ -78,7 +78,7 @@ def matches(pattern):
 
 def test_every_match_passes_its_own_gate():
     for label, keywords, _, pattern in licenses.RULES:
-        for text in matches(pattern.removesuffix("(?= |$)")):
+        for text in matches(pattern.removesuffix("(?![^ ])")):
             assert re.fullmatch(pattern, text), (label, text)
             assert set(keywords) & set(text.split()) and re.search(licenses.HINTS, text), (label, text)
 
@@ -92,6 +92,14 @@ def test_each_signature_alone_gives_its_label(spark):
     assert [(found[i], t) for i, (_, t) in enumerate(cases)] == cases
 
 
+def test_a_phrase_ends_with_its_word(spark):
+    """U+0085 is a line mark, but part of a word here; a server's version is no licence."""
+    texts = ["mit license\u0085", "mit license\u2028 x", "mit license", "We run Apache 2.4", "under Apache 2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_base"], r["labels"]) for r in licenses.detect_licenses(docs).collect()}
+    assert found == {0: (0, ""), 1: (0, ""), 2: (1, "mit"), 3: (0, ""), 4: (0, "apache-2.0")}
+
+
 def test_hundreds_of_rules_compile():
     assert len(licenses.RULES) > 200
     assert all(re.compile(r[3]) for r in licenses.RULES)
