@@ -73,22 +73,27 @@ def line_value_counts(lines: DataFrame) -> DataFrame:
     return out
 
 
-def quantile_cuts(value_counts: DataFrame, quantile: float = 0.9) -> DataFrame:
-    """The exact, linearly interpolated ``quantile`` of line counts per kind.
+def count_histogram(value_counts: DataFrame) -> DataFrame:
+    """``n_keys``: how many keys of each kind have each line count."""
+    return value_counts.groupBy("key_kind", "n_lines").agg(F.count(F.lit(1)).alias("n_keys"))
+
+
+def quantile_cuts(histogram: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """The exact, linearly interpolated ``quantile`` of line counts per kind,
+    from their :func:`count_histogram`.
 
     For the k counts of a kind sorted ascending c[0..k-1], h = q * (k - 1)
     and cut = c[floor h] + (h - floor h) * (c[ceil h] - c[floor h]), worked
-    out in whole numbers up to one last division. The order statistics are read from a histogram of distinct count values,
+    out in whole numbers up to one last division. The histogram has a row per distinct count,
     so the window runs over at most a few thousand rows per kind, however
     many keys there are.
     """
     share = exact_fraction(quantile)
-    hist = value_counts.groupBy("key_kind", "n_lines").agg(F.count(F.lit(1)).alias("_freq"))
     upto = Window.partitionBy("key_kind").orderBy("n_lines").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    hist = hist.withColumn("_end", F.sum("_freq").over(upto)).withColumn(
-        "_start", F.col("_end") - F.col("_freq")
+    hist = histogram.withColumn("_end", F.sum("n_keys").over(upto)).withColumn(
+        "_start", F.col("_end") - F.col("n_keys")
     )
     pos = hist.groupBy("key_kind").agg(F.max("_end").alias("_k")).withColumn(
         "_h", F.lit(share.numerator) * (F.col("_k") - 1)
@@ -115,10 +120,13 @@ def quantile_cuts(value_counts: DataFrame, quantile: float = 0.9) -> DataFrame:
     )
 
 
-def decile_keys(value_counts: DataFrame, quantile: float = 0.9) -> DataFrame:
+def decile_keys(
+    value_counts: DataFrame, quantile: float = 0.9, histogram: DataFrame | None = None
+) -> DataFrame:
     """Keys whose line count reaches the ``quantile`` cut of their kind;
-    ties at the cut all stay, so more than a tenth of keys may pass."""
-    cuts = quantile_cuts(value_counts, quantile)
+    ties at the cut all stay, so more than a tenth of keys may pass. The
+    ``histogram`` of the counts may be given if it is kept."""
+    cuts = quantile_cuts(count_histogram(value_counts) if histogram is None else histogram, quantile)
     return (
         value_counts.join(F.broadcast(cuts), "key_kind")
         .filter(F.col("n_lines") >= F.col("cut"))

@@ -96,3 +96,31 @@ def metrics_at_each_batch(changes: DataFrame, asked: DataFrame) -> DataFrame:
     ).join(F.broadcast(files), "batch_id")
     is_new = (F.col("since") == F.col("batch_id")).alias("is_new")
     return with_rates(counts, "batch_id", is_new)
+
+
+def histogram_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new lines change in the histogram of line counts.
+
+    ``added`` has the lines that a delivery adds to each (key_kind,
+    key_value), ``earlier`` the same for all deliveries before it. A key leaves
+    the count it had and joins the one it has now. Keys that the delivery does
+    not name stay where they are, and only counts are read, never lines.
+    """
+    key = ["key_kind", "key_value"]
+    before = earlier.join(added.select(*key), key, "left_semi").groupBy(*key).agg(F.sum("n_lines").alias("had"))
+    moved = added.join(before, key, "left").select(
+        "key_kind",
+        F.inline(
+            F.array(
+                F.struct(F.col("had").alias("n_lines"), F.lit(-1).alias("n_keys")),
+                F.struct((F.coalesce("had", F.lit(0)) + F.col("n_lines")).alias("n_lines"), F.lit(1).alias("n_keys")),
+            )
+        ),
+    )
+    return histogram_of_changes(moved.where("n_lines is not null"))
+
+
+def histogram_of_changes(changes: DataFrame) -> DataFrame:
+    """The sum of histogram changes: over all deliveries, the histogram itself."""
+    sums = changes.groupBy("key_kind", "n_lines").agg(F.sum("n_keys").alias("n_keys"))
+    return sums.where("n_keys != 0")

@@ -3,9 +3,10 @@
 Landed files (``landed_files`` rows) are read as a stream. Each micro-batch
 takes the archives that were not absorbed before, decodes them, and publishes
 together, as one batch of the workspace: their lines, the record of absorbed
-archives, and what the batch adds to the file counts
-(:mod:`bomlens.operators.upkeep`). Archives absorbed earlier are never opened
-again; :func:`history_metrics` adds up the changes of all batches.
+archives, and what the batch adds to the file counts, the line counts and
+their histogram (:mod:`bomlens.operators.upkeep`). Archives absorbed earlier
+are never opened again; :func:`history_metrics` and :func:`history_deciles`
+add up the changes of all batches.
 
 The order of arrival makes no difference. An archive offered again changes
 nothing, and a damaged one is recorded with its reason and adds nothing. A job
@@ -22,7 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 from bomlens.config import DEFAULT_CONFIG, BomConfig
 from bomlens.operators import ingest
 from bomlens.operators.metrics import PAIR
-from bomlens.operators.upkeep import INCIDENCE, count_changes, first_incidences, metrics_of_changes
+from bomlens.operators.prune import decile_keys, line_value_counts
+from bomlens.operators.upkeep import (
+    INCIDENCE,
+    count_changes,
+    first_incidences,
+    histogram_changes,
+    histogram_of_changes,
+    metrics_of_changes,
+)
 from bomlens.plans.landing import decoded_archives
 from bomlens.plans.store import Draft, Workspace, commits, read_state
 from bomlens.sources.tables import LANDED_FILES_SCHEMA, table_path
@@ -34,6 +43,9 @@ LANDINGS_SCHEMA = (
     T.StructType([*PAIR_SCHEMA.fields]).add("first_landed_at", "timestamp").add("last_landed_at", "timestamp")
 )
 
+LINE_COUNTS_SCHEMA = T.StructType().add("key_kind", "string").add("key_value", "string").add("n_lines", "long")
+HISTOGRAM_SCHEMA = T.StructType().add("key_kind", "string").add("n_lines", "long").add("n_keys", "long")
+
 
 def absorb_archives(landed: DataFrame, ws: Workspace, cfg: BomConfig = DEFAULT_CONFIG) -> None:
     """The body of one micro-batch: add the archives not absorbed yet."""
@@ -56,6 +68,9 @@ def absorb_archives(landed: DataFrame, ws: Workspace, cfg: BomConfig = DEFAULT_C
         earlier = read_state(spark, ws, "pair_files", INCIDENCES_SCHEMA)
         first = draft.write("pair_files", first_incidences(lines.select("batch_id", *INCIDENCE), earlier))
         draft.write("pair_changes", count_changes(first))
+        counted = read_state(spark, ws, "line_counts", LINE_COUNTS_SCHEMA)
+        added = draft.write("line_counts", line_value_counts(lines).select("*", batch))
+        draft.write("line_histogram", histogram_changes(added, counted).select("*", batch))
         held = lines.select(F.col("member_id.file_id").alias("file_id"), *PAIR).distinct()
         landings = (
             held.join(new.select("file_id", "landed_at"), "file_id")
@@ -98,10 +113,29 @@ def history_metrics(spark: SparkSession, ws: Workspace) -> DataFrame:
     return metrics.join(landed, PAIR)
 
 
-def history_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history's pair metrics after streaming a folder's landed files."""
+def history_deciles(spark: SparkSession, ws: Workspace, quantile: float = 0.9) -> DataFrame:
+    """The components, materials and files in the top decile by lines over all
+    absorbed archives, with the cut of their kind."""
+    counts = read_state(spark, ws, "line_counts", LINE_COUNTS_SCHEMA)
+    totals = counts.groupBy("key_kind", "key_value").agg(F.sum("n_lines").alias("n_lines"))
+    changes = read_state(spark, ws, "line_histogram", HISTOGRAM_SCHEMA)
+    return decile_keys(totals, quantile, histogram_of_changes(changes))
+
+
+def _streamed(spark: SparkSession, tables_dir: str) -> Workspace:
+    """A fresh workspace that has absorbed a folder's landed files."""
     ws = Workspace.fresh(spark, "upkeep")
     # Streams read folders; with a pattern they also take a table in one file.
     landed = table_path(tables_dir, "landed_files").replace(".parquet", "*.parquet")
     start_archive_stream(spark, landed, ws).awaitTermination()
-    return history_metrics(spark, ws)
+    return ws
+
+
+def history_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history's pair metrics after streaming a folder's landed files."""
+    return history_metrics(spark, _streamed(spark, tables_dir))
+
+
+def decile_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys in the top decile by lines after streaming a folder's landed files."""
+    return history_deciles(spark, _streamed(spark, tables_dir))

@@ -12,7 +12,8 @@ from bomlens.plans import store
 from bomlens.plans.landing import ingest_landed
 from bomlens.plans.store import Workspace
 from bomlens.sources.tables import read_table
-from bomlens.streaming.archives import history_metrics, start_archive_stream
+from bomlens.operators.prune import decile_keys, line_value_counts
+from bomlens.streaming.archives import history_deciles, history_metrics, start_archive_stream
 
 
 def counted_afresh(spark, landed):
@@ -20,7 +21,13 @@ def counted_afresh(spark, landed):
     lines = ingest_landed(landed, Workspace.fresh(spark, "test-afresh"))
     times = lines.join(landed.select("file_id", "landed_at"), "file_id").groupBy(*PAIR)
     times = times.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
-    return {tuple(r) for r in pair_metrics(lines).join(times, PAIR).collect()}
+    metrics = {tuple(r) for r in pair_metrics(lines).join(times, PAIR).collect()}
+    return metrics, {tuple(r) for r in decile_keys(line_value_counts(lines)).collect()}
+
+
+def kept(spark, ws):
+    metrics, deciles = history_metrics(spark, ws), history_deciles(spark, ws)
+    return {tuple(r) for r in metrics.collect()}, {tuple(r) for r in deciles.collect()}
 
 
 def test_added_archives_equal_a_fresh_count(spark, data_root, monkeypatch):
@@ -34,7 +41,7 @@ def test_added_archives_equal_a_fresh_count(spark, data_root, monkeypatch):
     def arrive(wanted):
         part(wanted).unionAll(part(wanted[:1])).coalesce(1).write.mode("append").parquet(folder)
         start_archive_stream(spark, folder, ws).awaitTermination()
-        return {tuple(r) for r in history_metrics(spark, ws).collect()}
+        return kept(spark, ws)
 
     late, early = ids[len(ids) // 2 :], ids[: len(ids) // 2]
     assert arrive(late) == counted_afresh(spark, part(late))
@@ -52,5 +59,5 @@ def test_added_archives_equal_a_fresh_count(spark, data_root, monkeypatch):
             arrive(early)
         except StreamingQueryException:
             pass
-    assert {tuple(r) for r in history_metrics(spark, ws).collect()} == counted_afresh(spark, part(late))
+    assert kept(spark, ws) == counted_afresh(spark, part(late))
     assert arrive(ids[:2] + ids[-2:]) == counted_afresh(spark, landed)
