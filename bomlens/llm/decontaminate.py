@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name, small_batches
+from bomlens.llm.frames import free_name, small_batches, with_row_key
 from bomlens.llm.words import ALPHANUMERIC, Words, hash_words, text_slices, windows
 
 WINDOW_WORDS = 10
@@ -241,7 +241,9 @@ def with_contamination(
         scan = _scanner(docs.sparkSession.sparkContext.broadcast(index))
         return docs.withColumn(name, scan(F.col("text").cast("string")))
     merge = F.pandas_udf(_merge_spans, SPANS)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    columns, row = docs.columns, free_name(docs, "row")
+    docs = with_row_key(docs, row)
+    texts = docs.select(docs[row].alias("doc_id"), F.col("text").cast("string"))
     hits = _joined_hits(texts, items).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("s"),
         F.sort_array(F.collect_set("item")).alias("i"),
@@ -255,8 +257,8 @@ def with_contamination(
         F.coalesce("_hit.i", F.array().cast("array<string>")).alias("items"),
         F.pandas_udf(_rest, "string")(docs["text"].cast("string"), F.col("_hit.s")).alias("rest"),
     )
-    return docs.join(hits, docs["doc_id"] == hits["_hit_id"], "left").select(
-        *[docs[c] for c in docs.columns], found.alias(name)
+    return docs.join(hits, docs[row] == hits["_hit_id"], "left").select(
+        *[docs[c] for c in columns], found.alias(name)
     )
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bomlens.staging import materialize
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -13,6 +16,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` plus the column ``name``, a number that no two rows share.
+
+    That is ``doc_id`` where it is never null and never repeated. Otherwise all
+    rows are stored with a number of their own, so that joins on it lose no row
+    without an id and multiply none that repeats.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if ids.where("doc_id is null or n > 1").isEmpty():
+        return docs.withColumn(name, F.col("doc_id").cast("long"))
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_PER_BATCH = 500
 

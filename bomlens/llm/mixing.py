@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, with_row_key
 from bomlens.staging import materialize
 
 WEIGHTS = (3, 1, 2)
@@ -28,6 +28,8 @@ MAX_REPEATS = 2
 N_BLOCKS = 4096
 #: 2 ** TREE_LEVELS output shards.
 TREE_LEVELS = 4
+#: Words of a shard that one task writes, about.
+SLICE_WORDS = 10_000_000
 SEED = 17
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -165,12 +167,28 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` with a row for every copy taken, plus the
     columns shard and place, by which a shard's rows are shuffled. A document
-    without words adds nothing to any target and comes with its block."""
+    without words adds nothing to any target and comes with its block. Rows
+    with a null or repeated ``doc_id`` are documents like any other.
+
+    A task writes about ``SLICE_WORDS`` words: large shards are dealt in slices.
+    """
+    columns, row = docs.columns, free_name(docs, "row")
     key, shards = free_name(docs, "doc"), free_name(docs, "shards")
     shard, place = free_name(docs, "shard"), free_name(docs, "place")
-    plan = mixing_plan(docs).select(F.col("doc_id").alias(key), F.col("shards").alias(shards))
-    copies = docs.join(plan, docs["doc_id"] == plan[key]).select(
-        *[docs[c] for c in docs.columns], F.posexplode(shards).alias(place, shard)
+    docs = with_row_key(docs, row)
+    plan = materialize(mixing_plan(docs.select(docs[row].alias("doc_id"), "text", "source")))
+    words = plan.agg(F.sum("taken")).first()[0] or 0
+    slices = 1 + words // (SLICE_WORDS * 2**TREE_LEVELS)
+    plan = plan.select(F.col("doc_id").alias(key), F.col("shards").alias(shards))
+    copies = docs.join(plan, docs[row] == plan[key]).select(
+        *[docs[c] for c in columns], docs[row], F.posexplode(shards).alias(place, shard)
+    )
+    order = F.xxhash64(F.lit(SEED + 2), row, place)
+    own_slice = F.pmod(F.xxhash64(F.lit(SEED + 3), place), F.lit(slices))
+    task = (F.col(shard) * slices + own_slice).cast("int")
+    return (
+        copies.withColumn(place, order)
+        .repartitionById(slices * 2**TREE_LEVELS, task)
+        .sortWithinPartitions(shard, place)
+        .drop(row)
     )
-    order = F.xxhash64(F.lit(SEED + 2), docs["doc_id"], place)
-    return copies.withColumn(place, order).repartition(2**TREE_LEVELS, shard).sortWithinPartitions(shard, place)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import free_name, small_batches
+from bomlens.llm.frames import free_name, small_batches, with_row_key
 from bomlens.llm.spans import count_of, listed
 from bomlens.staging import materialize
 
@@ -110,14 +110,15 @@ def judged_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     secret, and whether it looks ``live``: held by few owners and no known
     placeholder.
 
-    ``docs`` needs ``doc_id`` (unique), ``text`` and the owner column; null is
-    an owner like any other. Null and empty texts have no spans.
+    ``docs`` needs ``doc_id``, ``text`` and the owner column; null is an owner
+    like any other. Null and empty texts have no spans. Rows with a null or
+    repeated id are documents like any other, each with spans of its own.
     """
     small_batches(docs.sparkSession)
     find = F.arrow_udf(_find, _CANDIDATES)
     found = materialize(
         docs.select(
-            "doc_id", F.col(owner).cast("string").alias("owner"), find(F.col("text").cast("string")).alias("spans")
+            F.monotonically_increasing_id().alias("row"), "doc_id", F.col(owner).cast("string").alias("owner"), find(F.col("text").cast("string")).alias("spans")
         )
     )
     some = found.where(F.size("spans") > 0)
@@ -130,26 +131,29 @@ def judged_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         .groupBy("secret")
         .agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
     )
-    span = some.select("doc_id", F.explode("spans").alias("span")).withColumn("secret", F.col("span.secret"))
+    span = some.select("row", F.explode("spans").alias("span")).withColumn("secret", F.col("span.secret"))
     live = (F.col("owners") < EXAMPLE_OWNERS) & ~F.col("span.filler")
     judged = (
         span.join(counts, "secret")
         .select(
-            "doc_id",
+            "row",
             F.struct(
                 "span.kind", "span.start", "span.end", "span.value_start", "repositories", "owners", live.alias("live")
             ).alias("span"),
         )
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_list("span").alias("spans"))
     )
     none = F.array().cast(judged.schema["spans"].dataType)
-    return found.select("doc_id").join(judged, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+    return found.select("row", "doc_id").join(judged, "row", "left").select(
+        "doc_id", F.coalesce("spans", none).alias("spans")
+    )
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """One row per document: what was found, and how many of its secrets look
-    live or are copied examples."""
+    """One row per row of ``docs``, whatever its id: what was found, and how many
+    of its secrets look live or are copied examples. Texts that are null or
+    empty hold nothing, and an empty table gives an empty result."""
     spans = F.col("spans")
     live: Column = F.size(F.filter(spans, lambda s: s["live"])).cast("long")
     return judged_secrets(docs).select(
@@ -178,18 +182,21 @@ def _blank_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def remove_live_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``PLACEHOLDER`` in place of each secret that looks live.
-    No document is dropped; copied examples stay."""
+    No document is dropped, also none with a null or repeated id; copied
+    examples stay."""
+    columns, row = docs.columns, free_name(docs, "secret_row")
     key, spans = free_name(docs, "secret_doc"), free_name(docs, "secret_spans")
-    live = judged_secrets(docs).select(
+    docs = with_row_key(docs, row)
+    live = judged_secrets(docs.select(docs[row].alias("doc_id"), "text", "source")).select(
         F.col("doc_id").alias(key), F.filter("spans", lambda s: s["live"]).alias(spans)
     )
     live = live.where(F.size(spans) > 0)
     blank_out = F.pandas_udf(_blank_out, "string")
     return (
-        docs.join(live, docs["doc_id"] == live[key], "left")
+        docs.join(live, docs[row] == live[key], "left")
         .withColumn(
             "text",
             F.when(F.col(spans).isNull(), F.col("text")).otherwise(blank_out(F.col("text").cast("string"), spans)),
         )
-        .select(*docs.columns)
+        .select(*columns)
     )

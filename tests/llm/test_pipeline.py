@@ -45,3 +45,28 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(item not in t and SECRET not in t for t in left.values())
     shared = [i for i in left if i not in (6, 7)]
     assert len(shared) > 300 and all(left[i] == texts[i] for i in shared)
+
+
+def test_rows_without_an_id_of_their_own(spark, tmp_path):
+    """In every stage: nothing is lost, doubled or left in."""
+    _, item = write_tables(spark, str(tmp_path))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").where("doc_id % 5 != 0 and doc_id between 20 and 220")
+    odd_id = F.when(F.col("doc_id") < 60, F.lit(None)).when(F.col("doc_id") < 100, F.lit(7)).otherwise(F.col("doc_id"))
+    secret = F.when(F.col("doc_id") % 20 == 2, F.concat("text", F.lit(f' token = "{SECRET}"'))).otherwise(F.col("text"))
+    leaked = F.when(F.col("doc_id") % 20 == 3, F.concat("text", F.lit(" " + item))).otherwise(F.col("text"))
+    docs = docs.withColumn("text", secret).withColumn("text", leaked).withColumn("source", F.lit("s"))
+    docs = docs.withColumn("doc_id", odd_id)
+    repeated = docs.unionAll(docs.where("doc_id is null or doc_id < 110"))
+    n, n_repeated = docs.count(), repeated.count()
+    found = {}
+    for name, stage in corpus_pipeline.STAGES:
+        found[name] = stage(spark, repeated, str(tmp_path)).collect()
+    assert len(found["near duplicates"]) == n
+    assert {r["text"] for r in found["near duplicates"]} == {r["text"] for r in docs.collect()}
+    assert len(found["quality classifier"]) == n_repeated
+    assert len(found["benchmark decontamination"]) == n_repeated
+    assert not any(item in r["text"] for r in found["benchmark decontamination"])
+    assert len(found["secret scan"]) == n_repeated
+    assert not any(SECRET in r["text"] for r in found["secret scan"])
+    size = lambda rows: sum(len(r["text"].split()) for r in rows)
+    assert abs(size(found["source mix"]) - 1.5 * size(repeated.collect())) < 400
