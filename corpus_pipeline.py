@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, tables_dir)``, works on all documents that
 the one before it kept, and returns a DataFrame. Between stages the documents
 are written as Parquet and read again, so a lost executor costs one stage at
 most. All stages but the last return the columns of ``documents``.
+
+A row without an id, or with one that others have too, is a document like any
+other in every stage. Null and empty texts pass all stages; of fully repeated
+rows with words one stays. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -11,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bomlens.llm import cotraining, decontaminate, mixing, near_dup, secret_scan
-from bomlens.llm.frames import free_name
+from bomlens.llm.frames import free_name, with_row_key
 from bomlens.llm.queries import table
 from bomlens.staging import materialize
 
@@ -29,9 +34,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    key = free_name(docs, "kept_doc")
-    kept = near_dup.near_duplicates(docs, NEAR_COPY_PERCENT).where("kept").select("doc_id").withColumnRenamed("doc_id", key)
-    return docs.join(kept, docs["doc_id"] == kept[key], "left_semi")
+    columns, row, kept = docs.columns, free_name(docs, "row"), free_name(docs, "kept_row")
+    docs = with_row_key(docs, row)
+    groups = near_dup.near_duplicates(docs.select(docs[row].alias("doc_id"), "text"), NEAR_COPY_PERCENT)
+    firsts = groups.where("kept").select(F.col("doc_id").alias(kept))
+    return docs.join(firsts, docs[row] == firsts[kept], "left_semi").select(*columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
