@@ -46,8 +46,13 @@ LEAF_SIZE = 32
 #: A branch that keeps this share of a node's documents shows that they are
 #: near copies of each other, which further branching would not part.
 DENSE_SHARE = 0.7
-#: Documents compared on their full sets in one go.
-BLOCK_SIZE = 128
+#: Shingles compared in one task, about; a short text counts as LEAST_LOAD.
+TASK_SHINGLES = 1 << 21
+LEAST_LOAD = 128
+#: Shingles that at most so many sets of a task hold are counted pair by pair.
+FEW_HOLDERS = 16
+ROWS_AT_A_TIME = 512
+COLUMNS_AT_A_TIME = 1024
 
 _SALTS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64))
 _FACTORS = mix(np.arange(1001, 1001 + N_HASHES, dtype=np.uint64)) | np.uint64(1)
@@ -219,25 +224,58 @@ def candidate_links(sets: DataFrame, threshold_percent: int) -> DataFrame:
     return links.unionAll(dense)
 
 
-def similar(sets: list[np.ndarray], threshold_percent: int) -> np.ndarray:
-    """Which of ``sets`` reach the threshold, from exact intersections."""
+def _shared(owner: np.ndarray, column: np.ndarray, rows: range, n: int) -> np.ndarray:
+    """How many columns each of ``rows`` has in common with each of ``n`` sets."""
+    common = np.zeros((len(rows), n), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_A_TIME):
+        lo, hi = np.searchsorted(column, (begin, begin + COLUMNS_AT_A_TIME))
+        held = np.zeros((n, min(COLUMNS_AT_A_TIME, int(column[hi - 1]) + 1 - begin)), np.float32)
+        held[owner[lo:hi], column[lo:hi] - begin] = 1
+        common += held[rows.start : rows.stop] @ held.T
+    return common
+
+
+def linked(sets: list[np.ndarray], threshold_percent: int) -> np.ndarray:
+    """For each set the first one that it reaches over links.
+
+    All pairs are compared by exact intersections. Shingles of few sets are
+    counted pair by pair and the others by matrix products, some rows at a time,
+    so memory grows with the sets and not with their pairs.
+    """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     values, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
     column = np.concatenate(([0], np.cumsum(values[1:] != values[:-1])))
-    shared = np.bincount(column) > 1
-    keep = shared[column]
-    column, owner = (np.cumsum(shared) - 1)[column[keep]], owner[keep]
-    common = np.zeros((n, n), np.float64)
-    for begin in range(0, int(shared.sum()), 4096):
-        lo, hi = np.searchsorted(column, (begin, begin + 4096))
-        block = np.zeros((n, 4096), np.float32)
-        block[owner[lo:hi], column[lo:hi] - begin] = 1
-        common += block @ block.T
-    union = sizes[:, None] + sizes[None, :] - common
-    return 100 * common >= threshold_percent * union
+    holders = np.bincount(column)[column]
+    few, many = (holders > 1) & (holders <= FEW_HOLDERS), holders > FEW_HOLDERS
+    rare_column, rare_owner = column[few], owner[few]
+    met = [np.empty(0, np.int64)]
+    for step in range(1, FEW_HOLDERS):
+        at = np.flatnonzero(rare_column[step:] == rare_column[:-step])
+        if not len(at):
+            break
+        met.append(rare_owner[at] * n + rare_owner[at + step])
+    pairs, n_rare = np.unique(np.concatenate(met), return_counts=True)
+    owner, column = owner[many], np.unique(column[many], return_inverse=True)[1]
+    labels = np.arange(n)
+    for begin in range(0, n, ROWS_AT_A_TIME):
+        rows = range(begin, min(n, begin + ROWS_AT_A_TIME))
+        common = _shared(owner, column, rows, n)
+        lo, hi = np.searchsorted(pairs, (begin * n, rows.stop * n))
+        common.ravel()[pairs[lo:hi] - begin * n] += n_rare[lo:hi]
+        for i in range(0, len(rows), 64):
+            own = slice(begin + i, min(rows.stop, begin + i + 64))
+            shared = common[i : i + 64].astype(np.int64)
+            union = sizes[own, None] + sizes - shared
+            # Sets that have met already need no further link.
+            new = (100 * shared >= threshold_percent * union) & (labels[own, None] != labels)
+            a, b = np.nonzero(new)
+            if len(a):
+                a, b = np.append(a + own.start, np.arange(n)), np.append(b, labels)
+                labels = least_label(a, b, n)
+    return labels
 
 
 def _confirm(batches: Iterable[pa.RecordBatch], threshold_percent: int) -> Iterator[pa.RecordBatch]:
@@ -250,11 +288,8 @@ def _confirm(batches: Iterable[pa.RecordBatch], threshold_percent: int) -> Itera
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
             own = ids[begin:end]
             order = np.argsort(own)
-            sets = [
-                s for b in table.slice(begin, end - begin).to_batches() for s in text_sets(b)
-            ]
-            a, b = np.nonzero(np.triu(similar([sets[i] for i in order], threshold_percent), 1))
-            labels = least_label(a, b, len(own))
+            sets = [s for b in table.slice(begin, end - begin).to_batches() for s in text_sets(b)]
+            labels = linked([sets[i] for i in order], threshold_percent)
             found_a.append(own[order])
             found_b.append(own[order][labels])
         yield pa.RecordBatch.from_arrays(
@@ -262,11 +297,35 @@ def _confirm(batches: Iterable[pa.RecordBatch], threshold_percent: int) -> Itera
         )
 
 
-def _confirmed(docs: DataFrame, tasks: DataFrame, threshold_percent: int) -> DataFrame:
-    """Links found in each task on the full sets; ``tasks`` has (doc_id, task)."""
+def _tasks(members: DataFrame) -> DataFrame:
+    """(doc_id, task) so that any two members of a group share a task.
+
+    ``members`` has (doc_id, group, n_shingles). A group that is too large for
+    one task is dealt into blocks, and each two blocks make a task.
+    """
+    load = F.sum(F.greatest("n_shingles", F.lit(LEAST_LOAD)))
+    blocks = F.when(F.col("load") <= TASK_SHINGLES, 1).otherwise(F.ceil(2 * F.col("load") / TASK_SHINGLES))
+    loads = members.groupBy("group").agg(load.alias("load")).select("group", blocks.alias("blocks"))
+    dealt = materialize(
+        members.join(loads, "group").withColumn(
+            "block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks"))
+        )
+    )
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("block"))
+    in_blocks = dealt.where("blocks > 1").select("doc_id", "group", "block", F.explode(others).alias("other"))
+    return dealt.where("blocks = 1").select("doc_id", F.col("group").alias("task")).unionAll(
+        in_blocks.select(
+            "doc_id", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+        )
+    )
+
+
+def confirmed_links(docs: DataFrame, members: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) that join, in each group of ``members``, the documents whose
+    full sets are linked, directly or through others."""
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .join(tasks, "doc_id")
+        .join(_tasks(members), "doc_id")
         .select("task", "doc_id", "text")
         .repartition("task")
         .sortWithinPartitions("task")
@@ -274,90 +333,6 @@ def _confirmed(docs: DataFrame, tasks: DataFrame, threshold_percent: int) -> Dat
     )
 
 
-def _blocks(members: DataFrame, n: str) -> F.Column:
-    """A block number for each row, so that blocks have about BLOCK_SIZE rows."""
-    return F.pmod(F.xxhash64("doc_id", F.lit("block")), F.ceil(F.col(n) / BLOCK_SIZE))
-
-
-def _large_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """(node, component) within groups too large for one task.
-
-    First the most central members (those whose minwise values agree best, bit
-    by bit, with those of most members) are compared with every block: near copies
-    of one text meet there. Members that this leaves outside the group's
-    largest component are then compared with all blocks. Pairs inside one
-    component need no comparison, so no link that matters is left out.
-    """
-    members = materialize(members.join(sets.select("doc_id", "signature"), "doc_id"))
-    # The last bit of each minwise value, and what most members have there.
-    bit = lambda k: F.element_at("signature", k + 1).bitwiseAND(F.lit(1))
-    ones = members.groupBy("group").agg(
-        F.count(F.lit(1)).alias("m"), *[F.sum(bit(k)).alias(f"b{k}") for k in range(N_HASHES)]
-    )
-    usual = ones.select(
-        "group", F.array(*[(2 * F.col(f"b{k}") > F.col("m")).cast("int") for k in range(N_HASHES)]).alias("usual")
-    )
-    agreeing = F.size(
-        F.filter(
-            F.zip_with("signature", "usual", lambda v, u: v.bitwiseAND(F.lit(1)) == u), lambda same: same
-        )
-    )
-    # The fraction breaks ties, so that the cut below keeps to its size.
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    scored = materialize(
-        members.join(usual, "group").select("group", "n", "doc_id", (agreeing + spread).alias("s"))
-    )
-    cut = scored.groupBy("group").agg(
-        F.percentile_approx("s", F.array(*[F.lit(i / 1000) for i in range(1001)]), 10_000).alias("q"),
-        F.first("n").alias("m"),
-    )
-    cut = cut.select(
-        "group",
-        F.element_at(
-            "q", F.greatest(F.lit(1), F.ceil(1001 * (1 - BLOCK_SIZE / F.col("m")))).cast("int")
-        ).alias("cut"),
-    )
-    scored = scored.join(cut, "group").withColumn("block", _blocks(scored, "n"))
-    blocks = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK_SIZE) - 1)
-    against = F.when(F.col("s") >= F.col("cut"), blocks).otherwise(F.array("block"))
-    tasks = scored.select("doc_id", F.explode(against).alias("with"), "group").select(
-        "doc_id", F.xxhash64("group", "with").alias("task")
-    )
-    links = materialize(_confirmed(docs, tasks, threshold_percent))
-    parts = materialize(
-        members.select("group", "n", "doc_id").join(
-            connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left"
-        ).withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    largest = (
-        parts.groupBy("group", "component")
-        .agg(F.count("*").alias("c"))
-        .groupBy("group")
-        .agg(F.max(F.struct("c", "component")).alias("top"))
-    )
-    parts = parts.join(largest, "group").withColumn("rest", F.col("component") != F.col("top.component"))
-    parts = materialize(parts.withColumn("n_rest", F.col("n") - F.col("top.c")).drop("top"))
-    parts = parts.where("n_rest > 0")
-    rest_block = F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.ceil(F.col("n_rest") / BLOCK_SIZE))
-    every = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK_SIZE) - 1)
-    rests = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n_rest") / BLOCK_SIZE) - 1)
-    pairs = parts.withColumn("block", _blocks(parts, "n")).select(
-        "doc_id",
-        "group",
-        F.explode(
-            F.array_union(
-                F.transform(rests, lambda r: F.struct(r.alias("r"), F.col("block").alias("b"))),
-                F.when(
-                    F.col("rest"),
-                    F.transform(every, lambda b: F.struct(rest_block.alias("r"), b.alias("b"))),
-                ).otherwise(F.array().cast("array<struct<r:bigint,b:bigint>>")),
-            )
-        ).alias("p"),
-    )
-    tasks = pairs.select("doc_id", F.xxhash64("group", "p.r", "p.b").alias("task"))
-    return connected_components(links.unionAll(_confirmed(docs, tasks, threshold_percent)))
-
-
 def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id, kept).
 
@@ -381,21 +356,12 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT)
         .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     )
     firsts = same.where("doc_id = first_id and n_shingles > 0").select("doc_id")
-    sets = materialize(prints.join(firsts, "doc_id").select("doc_id", "signature", "sketch"))
+    sets = materialize(prints.join(firsts, "doc_id").select("doc_id", "n_shingles", "signature", "sketch"))
     groups = connected_components(candidate_links(sets, threshold_percent))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = materialize(
-        groups.join(sizes, "component").select(
-            F.col("node").alias("doc_id"), F.col("component").alias("group"), "n"
-        )
-    )
-    small = members.where(F.col("n") <= 2 * BLOCK_SIZE)
-    parts = _confirmed(docs, small.select("doc_id", F.col("group").alias("task")), threshold_percent).toDF(
-        "node", "component"
+    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).join(
+        sets.select("doc_id", "n_shingles"), "doc_id"
     )
-    large = members.where(F.col("n") > 2 * BLOCK_SIZE)
-    if not large.isEmpty():
-        parts = parts.unionAll(_large_groups(docs, large, sets, threshold_percent))
+    parts = connected_components(confirmed_links(docs, members, threshold_percent))
     return (
         same.join(parts.withColumnRenamed("node", "first_id"), "first_id", "left")
         .withColumn("component_id", F.coalesce("component", "first_id"))

@@ -71,6 +71,20 @@ def test_one_large_group_matches_all_pairs(spark):
     assert result(spark, rows) == base
 
 
+def test_blocks_of_a_large_group_match_all_pairs(spark, monkeypatch):
+    """A group dealt over many tasks, with small and large sets in each."""
+    monkeypatch.setattr(near_dup, "TASK_SHINGLES", 12_000)
+    rows = made_up(random.Random(3), 2, [250], [100], [0, 1, 2, 4])
+    assert result(spark, rows) == by_hand(rows)
+
+
+def test_unlinked_members_are_not_dealt_to_more_tasks(spark):
+    """A group that fits one task goes there once, however few of it are linked."""
+    members = spark.range(1000).selectExpr("id AS doc_id", "7L AS group", "150L AS n_shingles")
+    tasks = near_dup._tasks(members)
+    assert tasks.count() == 1000 and tasks.select("task").distinct().count() == 1
+
+
 def test_threshold_is_a_parameter(spark):
     """Two texts of similarity 90 / 110, between both thresholds."""
     words = [f"w{i}" for i in range(114)]
