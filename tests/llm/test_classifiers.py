@@ -37,6 +37,15 @@ def test_toxicity_of_held_out_documents(tables):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_toxicity_is_learnt_from_all_labels(tables):
+    """A network averaged over several shards finds insults in texts it has not seen."""
+    docs, labels, known = tables
+    net, _ = toxicity.fit(docs, labels.where("doc_id % 5 > 0"), 200)
+    rows = {r["doc_id"]: r["s"] for r in toxicity.with_toxicity(docs, net, "s").collect()}
+    right = [(rows[i] >= 0.5) == bool(toxic) for i, _, toxic in known if i % 5 == 0]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_inflected_insults_are_known_by_their_stem(spark):
     """Each form of the made-up insult occurs in a few documents at most."""
     rng = random.Random(5)
