@@ -63,6 +63,20 @@ def test_frequent_itemsets_match_enumeration(spark, share):
         assert s == n / b
 
 
+def test_mining_reads_frequent_items_only(spark, monkeypatch):
+    """Rare items, most of what files hold, never reach the itemset search."""
+    from pyspark.ml.fpm import FPGrowth
+
+    given, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, df: given.append(df) or fit(self, df))
+    rows = [(f"f{i}", c, "M") for i in range(20) for c in ("A", "B", f"own{i}", f"other{i}")]
+    lines = spark.createDataFrame([*rows, ("rest", "C", "M")], "source_file string, component string, material string")
+    found = {tuple(i["component"] for i in r["items"]): r for r in mining.frequent_itemsets(spark, lines, "0.5").collect()}
+    assert set(found) == {("A",), ("B",), ("A", "B")}
+    assert all(r["basket_count"] == 20 and r["support"] == 20 / 21 for r in found.values())
+    assert [[i["component"] for i in r["items"]] for r in given[0].collect()] == [["A", "B"]] * 20
+
+
 def test_pair_rules_and_association_rules_match_enumeration(spark):
     lines = _lines(spark)
     baskets = _baskets(lines)
