@@ -15,7 +15,7 @@ DataFrame work, without Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.llm.frames import free_name, with_row_key
@@ -78,19 +78,25 @@ def _dealt(quotas: DataFrame) -> DataFrame:
     return node
 
 
-def mixing_plan(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, size (its words), source_size, target,
-    taken (words the mix takes of it, repeats counted) and shards (one entry
-    per copy the mix takes).
-
-    ``docs`` needs ``doc_id`` (unique), ``text`` and ``source``; null is a
-    source like any other. Null and empty texts have size 0. Reruns on the
-    same rows give the same plan, however they are partitioned.
-    """
+def _size() -> Column:
+    """The number of words of ``text``."""
     size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(_WORD))
-    sizes = materialize(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"), size.cast("long").alias("size"))
+    return size.cast("long").alias("size")
+
+
+def _in_blocks(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, source, size and any others) with their source's figures and their block."""
+    named = sources.withColumnRenamed("source", "own")
+    return (
+        docs.join(named, F.col("source").eqNullSafe(F.col("own")))
+        .drop("own", "source")
+        .withColumn("block", F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.col("n_blocks")))
     )
+
+
+def _deal(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The figures of every source and the shards of every block, from the
+    (doc_id, source, size) of documents."""
     targets = source_targets(sizes)
     total = F.greatest(F.lit(1), F.sum("source_size").over(Window.partitionBy()))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -100,20 +106,14 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
         .withColumn("whole", whole.cast("int"))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     )
-    block = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.col("n_blocks"))
-    named = sources.withColumnRenamed("source", "own")
-    placed = (
-        sizes.join(named, F.col("source").eqNullSafe(F.col("own")))
-        .drop("own", "source")
-        .withColumn("block", block)
-    )
     # The rest of a target takes blocks in permuted order; the block in which
     # it ends gives only the documents that fit, in an order of its own.
     permuted = Window.partitionBy("source_no").orderBy(
         F.xxhash64(F.lit(SEED), "source_no", "block"), "block"
     )
     blocks = materialize(
-        placed.groupBy("source_no", "whole", "rest", "block")
+        _in_blocks(sizes, sources)
+        .groupBy("source_no", "whole", "rest", "block")
         .agg(F.sum("size").alias("block_size"))
         .withColumn("before", F.sum("block_size").over(permuted) - F.col("block_size"))
         .withColumn("left", F.col("rest") - F.col("before"))
@@ -137,12 +137,19 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     given = blocks.join(shards, ["source_no", "block"], "left").select(
         "source_no", "block", "block_size", "left", "dealt"
     )
-    found = placed.join(given, ["source_no", "block"])
+    return sources, materialize(given)
+
+
+def _with_shards(docs: DataFrame, sources: DataFrame, given: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, source, size and any others) plus ``shards``, one entry
+    per copy that the mix takes. Only documents of the blocks in which a target
+    ends are shuffled; the others find their block in a small table."""
+    found = _in_blocks(docs, sources).join(given, ["source_no", "block"])
     partly = (F.col("left") > 0) & (F.col("left") < F.col("block_size"))
     within = Window.partitionBy("source_no", "block").orderBy(
         F.xxhash64(F.lit(SEED + 1), "doc_id"), "doc_id"
     )
-    columns = ["doc_id", "size", "source_size", "target", "whole", "dealt"]
+    columns = [c for c in docs.columns if c != "source"] + ["source_size", "target", "whole", "dealt"]
     fits = F.sum("size").over(within) - F.col("size") / 2 <= F.col("left")
     split = found.where(partly).withColumn("extra", fits).select(*columns, "extra")
     others = found.where(~partly | partly.isNull()).select(*columns, (F.col("left") > 0).alias("extra"))
@@ -150,17 +157,29 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
         F.coalesce("dealt", F.array().cast("array<struct<copy:int,shard:int>>")),
         lambda d: (d["copy"] <= F.col("whole")) | F.col("extra"),
     )
-    return (
-        others.unionAll(split)
-        .withColumn("shards", F.transform(own, lambda d: d["shard"]))
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (F.col("size") * F.size("shards")).cast("long").alias("taken"),
-            "shards",
-        )
+    return others.unionAll(split).withColumn("shards", F.transform(own, lambda d: d["shard"]))
+
+
+def _taken() -> Column:
+    return (F.col("size") * F.size("shards")).cast("long").alias("taken")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"), _size()))
+
+
+def mixing_plan(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, size (its words), source_size, target,
+    taken (words the mix takes of it, repeats counted) and shards (one entry
+    per copy the mix takes).
+
+    ``docs`` needs ``doc_id`` (unique), ``text`` and ``source``; null is a
+    source like any other. Null and empty texts have size 0. Reruns on the
+    same rows give the same plan, however they are partitioned.
+    """
+    sizes = _sizes(docs)
+    return _with_shards(sizes, *_deal(sizes)).select(
+        "doc_id", "size", "source_size", "target", _taken(), "shards"
     )
 
 
@@ -171,24 +190,27 @@ def mixed(docs: DataFrame) -> DataFrame:
     with a null or repeated ``doc_id`` are documents like any other.
 
     A task writes about ``SLICE_WORDS`` words: large shards are dealt in slices.
+    Texts are shuffled once, to the shards.
     """
     columns, row = docs.columns, free_name(docs, "row")
-    key, shards = free_name(docs, "doc"), free_name(docs, "shards")
     shard, place = free_name(docs, "shard"), free_name(docs, "place")
     docs = with_row_key(docs, row)
-    plan = materialize(mixing_plan(docs.select(docs[row].alias("doc_id"), "text", "source")))
-    words = plan.agg(F.sum("taken")).first()[0] or 0
+    sizes = _sizes(docs.select(docs[row].alias("doc_id"), "text", "source"))
+    sources, given = _deal(sizes)
+    words = _with_shards(sizes, sources, given).agg(F.sum(_taken())).first()[0] or 0
     slices = 1 + words // (SLICE_WORDS * 2**TREE_LEVELS)
-    plan = plan.select(F.col("doc_id").alias(key), F.col("shards").alias(shards))
-    copies = docs.join(plan, docs[row] == plan[key]).select(
-        *[docs[c] for c in columns], docs[row], F.posexplode(shards).alias(place, shard)
+    whole = docs.select(
+        docs[row].alias("doc_id"),
+        F.col("source").cast("string").alias("source"),
+        _size(),
+        F.struct(*[docs[c] for c in columns]).alias("doc"),
+    )
+    copies = _with_shards(whole, sources, given).select("doc", "doc_id", F.posexplode("shards").alias("copy", "to"))
+    copies = copies.select(
+        *[F.col("doc")[c].alias(c) for c in columns],
+        F.xxhash64(F.lit(SEED + 2), "doc_id", "copy").alias(place),
+        F.col("to").alias(shard),
     )
-    order = F.xxhash64(F.lit(SEED + 2), row, place)
     own_slice = F.pmod(F.xxhash64(F.lit(SEED + 3), place), F.lit(slices))
     task = (F.col(shard) * slices + own_slice).cast("int")
-    return (
-        copies.withColumn(place, order)
-        .repartitionById(slices * 2**TREE_LEVELS, task)
-        .sortWithinPartitions(shard, place)
-        .drop(row)
-    )
+    return copies.repartitionById(slices * 2**TREE_LEVELS, task).sortWithinPartitions(shard, place)

@@ -72,3 +72,15 @@ def test_nothing_to_mix(spark):
     assert mixing.mixing_plan(spark.createDataFrame([], kind)).count() == 0
     (row,) = mixing.mixing_plan(spark.createDataFrame([(1, None, None)], kind)).collect()
     assert (row["size"], row["target"], row["taken"]) == (0, 0.0, 0)
+
+
+def test_mix_joins_documents_with_small_tables_only(documents, monkeypatch):
+    """Texts move once, to their shards: no join needs a row for every document."""
+    _, docs = documents
+    monkeypatch.setattr(mixing, "N_BLOCKS", 64)
+    stored, plain = [], mixing.materialize
+    monkeypatch.setattr(mixing, "materialize", lambda df: stored.append(plain(df)) or stored[-1])
+    read = set(mixing.mixed(docs).inputFiles())
+    joined = [df.count() for df in stored if read & set(df.inputFiles())]
+    assert joined and max(joined) < 200
+    assert not read & set(stored[0].inputFiles())
