@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.llm.components import connected_components, least_label
-from bomlens.llm.frames import small_batches
+from bomlens.llm.frames import near_ids, small_batches
 from bomlens.llm.words import SPACED, hash_words, mix, shingles, text_slices
 from bomlens.staging import materialize
 
@@ -323,9 +323,10 @@ def _tasks(members: DataFrame) -> DataFrame:
 def confirmed_links(docs: DataFrame, members: DataFrame, threshold_percent: int) -> DataFrame:
     """Links (a, b) that join, in each group of ``members``, the documents whose
     full sets are linked, directly or through others."""
+    tasks = _tasks(members)
     return (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .join(_tasks(members), "doc_id")
+        near_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), tasks)
+        .join(tasks, "doc_id")
         .select("task", "doc_id", "text")
         .repartition("task")
         .sortWithinPartitions("task")
