@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.frames import small_batches
+from bomlens.llm.frames import near_ids, small_batches
 from bomlens.llm.words import ALPHANUMERIC, hash_words, text_slices
 from bomlens.staging import materialize
 
@@ -389,7 +389,7 @@ def fit(docs: DataFrame, labels: DataFrame, shard_docs: int = SHARD_DOCS) -> tup
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")
     )
     rows = materialize(
-        texts.join(labelled, "doc_id").mapInArrow(
+        near_ids(texts, labelled).join(labelled, "doc_id").mapInArrow(
             _spelled_out, "doc_id long, lang string, toxic int, words binary, stems binary"
         )
     )
