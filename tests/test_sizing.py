@@ -1,4 +1,4 @@
-"""Shuffles follow the size of the tables."""
+"""Shuffles follow the size of the tables and hold no rows that a job drops."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from bomlens.config import DEFAULT_CONFIG
 from bomlens.operators import sizing
-from bomlens.plans import common
+from bomlens.plans import common, mining
 from bomlens.sources.tables import BOM_FILES_SCHEMA, BOM_LINES_SCHEMA, WATCH_ITEMS_SCHEMA
 
 
@@ -35,3 +35,11 @@ def test_large_tables_get_more_shuffle_partitions(spark, folder, monkeypatch):
     spark.conf.set(sizing.SHUFFLE_PARTITIONS, 40)
     common.BomTables.load(spark, folder)
     assert spark.conf.get(sizing.SHUFFLE_PARTITIONS) == "40"
+
+
+def test_rules_drop_rows_of_other_members_before_any_shuffle(spark, folder):
+    lines = mining.rules_lines(common.BomTables.load(spark, folder))
+    assert {r["member_id"] for r in lines.collect()} == set(range(5))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    rows = next(part for part in plan.split("Join ") if "cells" in part and "Relation" in part)
+    assert rows.startswith("LeftSemi")
