@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from bomlens.config import DEFAULT_CONFIG
-from bomlens.operators import sizing
-from bomlens.plans import common, mining
+from bomlens.operators import ingest, sizing
+from bomlens.plans import alerts, common, mining
 from bomlens.sources.tables import BOM_FILES_SCHEMA, BOM_LINES_SCHEMA, WATCH_ITEMS_SCHEMA
 
 
@@ -43,3 +43,10 @@ def test_rules_drop_rows_of_other_members_before_any_shuffle(spark, folder):
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     rows = next(part for part in plan.split("Join ") if "cells" in part and "Relation" in part)
     assert rows.startswith("LeftSemi")
+
+
+def test_missing_companions_screens_the_sheet_rows_once(spark, folder, monkeypatch):
+    calls, screen = [], ingest.screened_rows
+    monkeypatch.setattr(ingest, "screened_rows", lambda *a: calls.append(a) or screen(*a))
+    assert alerts.missing_companions(spark, folder).count() == 0
+    assert len(calls) == 1
