@@ -261,6 +261,7 @@ def language_thresholds(
 
 
 def _spelled_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The buckets of each text, in two bytes each; those of stems without their offset."""
     for batch in batches:
         for part in text_slices(batch):
             words, stems = _bucketed(part.column("text"))
@@ -268,14 +269,26 @@ def _spelled_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     part.column("doc_id"),
                     part.column("lang"),
-                    part.column("toxic"),
-                    pa.array([x.tobytes() for x in words.split()], pa.binary()),
-                    pa.array([np.unique(x).tobytes() for x in stems.split()], pa.binary()),
+                    pa.array([x.astype(np.uint16).tobytes() for x in words.split()], pa.binary()),
+                    pa.array([(np.unique(x) - BUCKETS).astype(np.uint16).tobytes() for x in stems.split()], pa.binary()),
                 ],
-                ["doc_id", "lang", "toxic", "words", "stems"],
+                ["doc_id", "lang", "words", "stems"],
             )
 
 
+SHARD_FIELDS = {
+    "doc_id": pa.int64(), "toxic": pa.int32(), "lang": pa.string(), "words": pa.binary(), "stems": pa.binary()
+}
+
+
+def _with_labels(texts: pa.Table, labels: pa.Table) -> pa.Table:
+    """The labelled texts of a shard in one row, in an order of their own."""
+    toxic = dict(zip(labels["doc_id"].to_pylist(), labels["toxic"].to_pylist(), strict=True))
+    docs = [r | {"toxic": toxic[r["doc_id"]]} for r in texts.drop_columns(["shard"]).to_pylist() if r["doc_id"] in toxic]
+    docs.sort(key=lambda r: (r["doc_id"], r["lang"] is not None, r["lang"] or "", r["words"], r["stems"]))
+    return pa.table({"docs": pa.array([docs] if docs else [], pa.list_(pa.struct(list(SHARD_FIELDS.items()))))})
+
+
 Shard = tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, list[str | None]]
 
 
@@ -285,7 +298,10 @@ def _shards(batches: Iterable[pa.RecordBatch], held_back: bool) -> Iterator[Shar
     for batch in batches:
         for docs in batch.column("docs"):
             rows = [r for i, r in enumerate(docs.as_py()) if (i % 5 == 4) == held_back]
-            ids = [tuple(np.frombuffer(r[part], np.int32) for part in ("words", "stems")) for r in rows]
+            words, stems = (
+                [np.frombuffer(r[part], np.uint16).astype(np.int32) for r in rows] for part in ("words", "stems")
+            )
+            ids = [(w, s + BUCKETS) for w, s in zip(words, stems, strict=True)]
             yield ids, np.array([r["toxic"] for r in rows], float), [r["lang"] for r in rows]
 
 
@@ -388,12 +404,8 @@ def fit(docs: DataFrame, labels: DataFrame, shard_docs: int = SHARD_DOCS) -> tup
     texts = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")
     )
-    rows = materialize(
-        near_ids(texts, labelled).join(labelled, "doc_id").mapInArrow(
-            _spelled_out, "doc_id long, lang string, toxic int, words binary, stems binary"
-        )
-    )
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    found = texts.select("doc_id").join(labelled, "doc_id").groupBy("toxic").count()
+    sizes = {r["toxic"]: r["count"] for r in found.collect()}
     if len(sizes) < 2:
         # One class only: nothing to learn, every text gets the base rate.
         empty = TextNetwork(
@@ -405,10 +417,19 @@ def fit(docs: DataFrame, labels: DataFrame, shard_docs: int = SHARD_DOCS) -> tup
         empty.shift = 0.0 if not sizes else (5.0 if 1 in sizes else -5.0)
         return empty, {}
     n_shards = -(-sum(sizes.values()) // shard_docs)
+    # Texts are spelled out where they are read and meet their labels in their
+    # shard, so that only buckets are shuffled, and only once.
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("shard")
+    spelled = near_ids(texts, labelled).mapInArrow(
+        _spelled_out, "doc_id long, lang string, words binary, stems binary"
+    )
     shards = materialize(
-        rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "toxic", "lang", "words", "stems"))).alias("docs"))
-        .select("docs")
+        spelled.select(shard, "*")
+        .groupBy("shard")
+        .cogroup(labelled.select(shard, "*").groupBy("shard"))
+        .applyInArrow(
+            _with_labels, "docs array<struct<doc_id: long, toxic: int, lang: string, words: binary, stems: binary>>"
+        )
     )
     counts = np.zeros((2, BUCKETS + STEM_BUCKETS))
     held_by = shards.mapInArrow(_count, "bucket long, fine long, toxic long").groupBy("bucket")

@@ -101,3 +101,14 @@ def test_without_labels_or_documents(tables):
     assert toxicity.toxicity_scores(docs, labels.limit(0)).count() == 902
     assert cotraining.quality_scores(docs.limit(0), labels).count() == 0
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_a_shard_holds_its_labelled_texts_in_order():
+    """Made-up buckets: texts without a label, and labels without a text, are left out."""
+    texts = pa.table(
+        {"shard": [0, 0, 0], "doc_id": [3, 2, 1], "lang": ["en", "en", None], "words": [b"aa", b"bb", b""], "stems": [b"cc"] * 3}
+    )
+    labels = pa.table({"shard": [0, 0, 0], "doc_id": [1, 3, 7], "toxic": pa.array([0, 1, 1], pa.int32())})
+    (docs,) = toxicity._with_labels(texts, labels)["docs"].to_pylist()
+    assert [(d["doc_id"], d["toxic"], d["words"]) for d in docs] == [(1, 0, b""), (3, 1, b"aa")]
+    assert toxicity._with_labels(texts, labels.slice(2)).num_rows == 0
