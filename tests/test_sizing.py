@@ -50,3 +50,14 @@ def test_missing_companions_screens_the_sheet_rows_once(spark, folder, monkeypat
     monkeypatch.setattr(ingest, "screened_rows", lambda *a: calls.append(a) or screen(*a))
     assert alerts.missing_companions(spark, folder).count() == 0
     assert len(calls) == 1
+
+
+def test_dropped_lines_shuffles_only_rows_with_a_missing_cell(spark, folder, monkeypatch):
+    t = common.BomTables.load(spark, folder)
+    # The two rows with gaps are made up for the test: a short one and one with a missing text.
+    gaps = spark.createDataFrame([(3, 11, ["KM1"]), (4, 11, ["N/A", "STEEL"])], BOM_LINES_SCHEMA)
+    joined, screen = [], ingest.screened_rows
+    monkeypatch.setattr(ingest, "screened_rows", lambda f, rows, *a: joined.append(rows.count()) or screen(f, rows, *a))
+    dropped = ingest.dropped_lines(t.bom_files, t.bom_lines.unionByName(gaps))
+    assert {(r["member_id"], r["reason"]) for r in dropped.collect()} == {(3, "missing_material"), (4, "missing_component")}
+    assert joined == [2]
