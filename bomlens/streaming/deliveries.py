@@ -111,22 +111,30 @@ def screen_deliveries(
     )
 
 
-def absorb_lines(spark: SparkSession, ws: Workspace, lines: DataFrame) -> None:
-    """Make ``lines`` part of the history, each delivery as its own batch, but
-    for those of members that the history has already."""
+def absorb_members(
+    spark: SparkSession, ws: Workspace, members: DataFrame, bom_lines: DataFrame, cfg: BomConfig = DEFAULT_CONFIG
+) -> None:
+    """Make the clean lines of ``members`` part of the history, each delivery as
+    its own batch. The sheet rows of members that the history has already are
+    left alone; without new members none are read."""
     done = commits(spark, ws)
-    lines = lines.select(F.col("delivery_no").alias("batch_id"), *LINES_SCHEMA.fieldNames())
     if done:
         held = read_history(spark, ws)
-        lines = materialize(lines.join(held.select("member_id").distinct(), "member_id", "left_anti"))
+        members = members.join(held.select("member_id").distinct(), "member_id", "left_anti")
+    members = materialize(members)
+    if members.isEmpty():
+        return
+    lines = ingest.clean_lines(members, bom_lines, cfg)
+    draft = Draft(spark, ws)
+    added = draft.write(
+        "history", lines.select(F.col("delivery_no").alias("batch_id"), *LINES_SCHEMA.fieldNames())
+    )
     # One row per delivery of the micro-batch: a handful of numbers.
-    numbers = {r["batch_id"] for r in lines.select("batch_id").distinct().collect()}
+    numbers = {r["batch_id"] for r in added.select("batch_id").distinct().collect()}
     begun = [d for d in numbers if delivery_key(d) in done]
     if begun:
-        lines = lines.unionByName(held.where(F.col("batch_id").isin(begun)))
+        draft.write("history", held.where(F.col("batch_id").isin(begun)))
     if numbers:
-        draft = Draft(spark, ws)
-        draft.write("history", lines)
         draft.publish({delivery_key(d): d for d in numbers})
 
 
@@ -146,7 +154,7 @@ def process_deliveries(
     """
     spark = members.sparkSession
     with temporary_stages(spark):
-        absorb_lines(spark, ws, materialize(ingest.clean_lines(members, bom_lines, cfg)))
+        absorb_members(spark, ws, members, bom_lines, cfg)
         done = commits(spark, ws)
         stale, newest = {}, 0
         for d in sorted(c.batch_id for key, c in done.items() if key == delivery_key(c.batch_id)):

@@ -14,10 +14,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from bomlens.operators import ingest
 from bomlens.plans import store
 from bomlens.plans.store import Workspace
 from bomlens.sources.tables import BOM_FILES_SCHEMA, BOM_LINES_SCHEMA
-from bomlens.streaming.deliveries import delivery_reports, history_batches, start_delivery_stream
+from bomlens.streaming.deliveries import (
+    delivery_reports,
+    history_batches,
+    process_deliveries,
+    start_delivery_stream,
+)
 
 HEADER = ["Pos", "Component", "kmfg material", "Description / TITLE"]
 T0 = dt.datetime(2024, 1, 1)
@@ -207,3 +213,14 @@ def test_a_kill_at_any_step_loses_nothing(spark, monkeypatch, step):
     assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
     batches = {r["batch_id"]: r["n_lines"] for r in history_batches(spark, ws).collect()}
     assert batches == dict(Counter(x[0] for x in _clean()))
+
+
+def test_members_known_already_have_no_sheet_rows_read(spark, monkeypatch):
+    ws = Workspace.fresh(spark, "test-known")
+    members, lines, watch, _ = _inputs(spark, ws)
+    read, clean = [], ingest.clean_lines
+    monkeypatch.setattr(ingest, "clean_lines", lambda *a: read.append(a) or clean(*a))
+    process_deliveries(members, lines, watch, ws)
+    process_deliveries(members.filter("delivery_no = 2"), lines, watch, ws)
+    assert len(read) == 1
+    assert _report_rows(spark, ws) == _brute(1) | _brute(2) | _brute(3)
