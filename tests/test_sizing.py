@@ -6,7 +6,7 @@ import pytest
 
 from bomlens.config import DEFAULT_CONFIG
 from bomlens.operators import ingest, sizing
-from bomlens.plans import alerts, common, mining
+from bomlens.plans import alerts, common, jobs, mining
 from bomlens.sources.tables import BOM_FILES_SCHEMA, BOM_LINES_SCHEMA, WATCH_ITEMS_SCHEMA
 
 
@@ -61,3 +61,11 @@ def test_dropped_lines_shuffles_only_rows_with_a_missing_cell(spark, folder, mon
     dropped = ingest.dropped_lines(t.bom_files, t.bom_lines.unionByName(gaps))
     assert {(r["member_id"], r["reason"]) for r in dropped.collect()} == {(3, "missing_material"), (4, "missing_component")}
     assert joined == [2]
+
+
+def test_export_screens_the_sheet_rows_once(spark, folder, monkeypatch):
+    calls, screen = [], ingest.screened_rows
+    monkeypatch.setattr(ingest, "screened_rows", lambda *a: calls.append(a) or screen(*a))
+    counts = jobs.report_export(spark, folder).collect()
+    assert {r["report"]: r["n_rows"] for r in counts}["merged_lines"] == 100
+    assert len(calls) == 1
